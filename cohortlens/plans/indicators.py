@@ -128,20 +128,25 @@ def _day_rows(df: DataFrame) -> DataFrame:
     ).select(*FEED_COLUMNS)
 
 
-def event_feed(events: DataFrame, usage: DataFrame, codes: DataFrame,
-               params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Feed ``event_indicators``: listed clinical codes to per-source patient-day indicators."""
+def event_matches(events: DataFrame, usage: DataFrame, codes: DataFrame,
+                  params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Valid clinical events matched to the clinical list, one row per event and category."""
     valid = valid_clinical_records(events, usage, params)
-    matched = valid.join(broadcast_if_small(codes), "concept_id").select(
+    return valid.join(broadcast_if_small(codes), "concept_id").select(
         "source", F.lit("event_indicators").alias("feed"), *PATIENT,
         F.col("event_date").alias("indicator_date"), "category", "age", "extract_date",
     )
-    return _day_rows(matched)
 
 
-def drug_feeds(rx: DataFrame, usage: DataFrame, codes: DataFrame,
+def event_feed(events: DataFrame, usage: DataFrame, codes: DataFrame,
                params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """The four drug feeds from one scan of the prescriptions.
+    """Feed ``event_indicators``: listed clinical codes to per-source patient-day indicators."""
+    return _day_rows(event_matches(events, usage, codes, params))
+
+
+def drug_matches(rx: DataFrame, usage: DataFrame, codes: DataFrame,
+                 params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Prescriptions matched to the drug list, one row per issue, coding system and class.
 
     A local code matches only on the listed supplier system; a national code matches on any
     system. Prednisolone needs a known, non-repeat issue type; inhalers take any issue type.
@@ -174,7 +179,13 @@ def drug_feeds(rx: DataFrame, usage: DataFrame, codes: DataFrame,
         "source", "feed", *PATIENT, F.col("issue_date").alias("indicator_date"), "category",
         "age", "extract_date",
     )
-    return _day_rows(out)
+    return out
+
+
+def drug_feeds(rx: DataFrame, usage: DataFrame, codes: DataFrame,
+               params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """The four drug feeds from one scan of the prescriptions, one row per source and key."""
+    return _day_rows(drug_matches(rx, usage, codes, params))
 
 
 def only_feeds(df: DataFrame, feeds: Iterable[str]) -> DataFrame:
