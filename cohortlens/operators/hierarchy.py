@@ -1,8 +1,9 @@
 """Transitive descendants over a parent-child edge table.
 
 Semi-naive evaluation: each round joins only the newly reached pairs to the edges and keeps the
-pairs not seen before, so repeated edges, several paths and cycles all terminate. Each round's
-state is checkpointed to the shared folder so the lineage stays one round deep.
+pairs not seen before, so repeated edges, several paths and cycles all terminate. Every round's
+new pairs are written to the shared checkpoint folder, and the reached set is simply all those
+files read together, so a round costs one write and one emptiness check, and lineage never grows.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import cut_lineage
+from cohortlens.session import cut_lineage, scratch_path
 
 
 def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -19,10 +20,13 @@ def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> D
     ``seeds`` has a ``seed_id`` column; ``edges`` has ``parent_id`` and ``child_id``. A seed on a
     cycle is its own descendant.
     """
-    links = edges.select("parent_id", "child_id").where(
-        F.col("parent_id").isNotNull() & F.col("child_id").isNotNull()
-    ).distinct()
-    links = cut_lineage(links)
+    spark = seeds.sparkSession
+    links = cut_lineage(
+        edges.select("parent_id", "child_id")
+        .where(F.col("parent_id").isNotNull() & F.col("child_id").isNotNull())
+        .distinct(),
+        "edges",
+    )
     start = seeds.select("seed_id").where(F.col("seed_id").isNotNull()).distinct()
 
     def step(front: DataFrame) -> DataFrame:
@@ -32,12 +36,19 @@ def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> D
             .distinct()
         )
 
-    reached = cut_lineage(step(start.withColumn("concept_id", F.col("seed_id"))))
-    frontier = reached
+    def write(df: DataFrame) -> str:
+        path = scratch_path(spark, "closure")
+        df.write.parquet(path)
+        return path
+
+    paths = [write(step(start.withColumn("concept_id", F.col("seed_id"))))]
+    frontier = spark.read.parquet(paths[0])
     for _ in range(max_rounds):
-        fresh = cut_lineage(step(frontier).join(reached, ["seed_id", "concept_id"], "left_anti"))
+        reached = spark.read.parquet(*paths)
+        path = write(step(frontier).join(reached, ["seed_id", "concept_id"], "left_anti"))
+        fresh = spark.read.parquet(path)
         if fresh.isEmpty():
             return reached
-        reached = cut_lineage(reached.unionByName(fresh))
+        paths.append(path)
         frontier = fresh
     raise RuntimeError(f"hierarchy deeper than {max_rounds} levels")

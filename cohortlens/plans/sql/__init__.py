@@ -49,10 +49,7 @@ def reference_sql(job: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_body(_read('_' + n))}\n)" for n in order)
-    if body.lstrip().upper().startswith("WITH "):
-        body = body.lstrip()[5:]
-        return f"WITH RECURSIVE {ctes},\n{body}" if "RECURSIVE" in ctes.upper() else f"WITH {ctes},\n{body}"
-    return f"WITH {ctes}\n{body}"
+    return f"WITH RECURSIVE {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:

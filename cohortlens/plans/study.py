@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.plans import aggregate, cohort, codelists, features, indicators, weeks
+from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import Tables
 from cohortlens.spec import DEFAULT_PARAMS, StudyParams
 
@@ -82,7 +83,8 @@ class Study:
     def indicators(self) -> DataFrame:
         if self._stored_indicators is not None:
             return self._stored_indicators
-        return indicators.merge_indicators(self.feeds, self.catalog)
+        # Materialised once: every weekly feature reads it, as the stored indicator table would be.
+        return cut_lineage(indicators.merge_indicators(self.feeds, self.catalog))
 
     # ------------------------------------------------------------------ cohort
     @cached_property
@@ -154,4 +156,5 @@ class Study:
 
     @cached_property
     def practice_week(self) -> DataFrame:
-        return aggregate.practice_week_counts(self.patient_week, self.ratios, self.weeks)
+        # Materialised once (practices x weeks rows): the rate and ratio jobs read it many times.
+        return cut_lineage(aggregate.practice_week_counts(self.patient_week, self.ratios, self.weeks))
