@@ -275,21 +275,15 @@ def weekly_prevalence_vs_network(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.prevalence_vs_network(Study(spark, folder).practice_week)
 
 
-def _stored_weeks(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select(*[c for c in like.columns if c != "week_idx"])
-
-
 def weekly_aggregate_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    s = Study(spark, folder)
     out = refresh.weekly_aggregate_backfill(spark, folder, scratch_path(spark, "backfill"))
-    return _stored_weeks(out, s.practice_week)
+    return out.select(*aggregate.PRACTICE_WEEK_COLUMNS)
 
 
 def weekly_aggregate_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Increment against an empty store: appends every complete week."""
-    s = Study(spark, folder)
     out = refresh.weekly_aggregate_increment(spark, folder, scratch_path(spark, "increment"))
-    return _stored_weeks(out, s.practice_week)
+    return out.select(*aggregate.PRACTICE_WEEK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- rates

@@ -17,6 +17,9 @@ from cohortlens.operators.temporal import WeekSet
 from cohortlens.spec import AGE_BANDS, COUNT_COLUMNS, NO_EXACERBATION, SEVERITY_LABELS
 
 WEEK = ["iso_year", "iso_week"]
+# Stored column order of the practice-week table.
+PRACTICE_WEEK_COLUMNS = ["iso_year", "iso_week", "year_week", "week_start", "week_end", "practice_id",
+                         *COUNT_COLUMNS, "sd_network", "sd_rest"]
 
 
 def count_expressions() -> dict[str, Column]:
@@ -89,8 +92,7 @@ def practice_week_counts(features: DataFrame, ratios: DataFrame, weeks: WeekSet)
     loo = leave_one_out_ratio_sd(ratios).select("practice_id", "week_idx", "sd_rest")
     out = counts.join(net, "week_idx", "left").join(loo, ["practice_id", "week_idx"], "left")
     out = weeks.with_week_columns(out, "iso_year", "iso_week", "year_week", "week_start", "week_end")
-    return out.select("week_idx", "iso_year", "iso_week", "year_week", "week_start", "week_end",
-                      "practice_id", *COUNT_COLUMNS, "sd_network", "sd_rest")
+    return out.select("week_idx", *PRACTICE_WEEK_COLUMNS)
 
 
 def prevalence_vs_network(practice_week: DataFrame) -> DataFrame:

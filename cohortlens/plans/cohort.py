@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import age_in_years, folded, smoking_rank
-from cohortlens.operators.temporal import WeekSet, asof_weeks, weeks_covered, weeks_overlapped
+from cohortlens.functions.calendar import ceil_div7, day_offset
+from cohortlens.operators.temporal import (
+    WeekSet,
+    asof_weeks,
+    explode_weeks,
+    weeks_covered,
+    weeks_overlapped,
+)
 from cohortlens.spec import ASTHMA_GROUP, SMOKING_LABELS, UNKNOWN_SMOKING
 
 PATIENT = ["practice_id", "patient_id"]
 PATIENT_WEEK = ["practice_id", "patient_id", "week_idx"]
 
 
-def registered_population(registrations: DataFrame, weeks: WeekSet,
-                          vaccinations: DataFrame | None = None) -> DataFrame:
+def registered_population(registrations: DataFrame, weeks: WeekSet) -> DataFrame:
     """Registered, non-opted-out patients of each week with sex and age at the week's end.
 
     A spell covers week w when it starts on or before the lookback start and ends (if at all) on
@@ -27,28 +33,20 @@ def registered_population(registrations: DataFrame, weeks: WeekSet,
     spells, birth date and sex come from the least one. Rows without a birth date or with a
     negative age are dropped.
 
-    With ``vaccinations``, each patient's first dose is joined to the spells before they are
-    expanded to weeks and carried as ``first_dose``: a per-patient attribute joined once per
-    patient instead of once per patient-week.
+    Spells are expanded to weeks straight after the scan, before any shuffle, so the one shuffle
+    (on patient and week, for the de-duplication) sees the expanded size and spreads it over enough
+    partitions.
     """
-    spells = registrations.select(*PATIENT, "birth_date", "sex", "start_date", "end_date",
-                                  "opted_out")
-    if vaccinations is not None:
-        spells = spells.join(first_vaccination(vaccinations), PATIENT, "left")
-    else:
-        spells = spells.withColumn("first_dose", F.lit(None).cast("date"))
-    opted = F.max(F.col("opted_out").cast("int")).over(Window.partitionBy(*PATIENT))
-    spells = spells.withColumn("any_opted_out", opted).where(F.col("any_opted_out") == 0)
+    spells = registrations.select(*PATIENT, "birth_date", "sex", "start_date", "end_date")
     covered = weeks_covered(spells, weeks, F.col("start_date"), F.col("end_date"),
                             start_lag_days=weeks.lookback_days)
-    per_week = covered.groupBy(*PATIENT_WEEK).agg(
-        F.min(F.struct("birth_date", "sex", "first_dose")).alias("r")
-    )
-    out = weeks.with_week_columns(per_week, "iso_year", "iso_week").select(
+    per_week = covered.groupBy(*PATIENT_WEEK).agg(F.min(F.struct("birth_date", "sex")).alias("r"))
+    opted = registrations.where(F.col("opted_out")).select(*PATIENT).distinct()
+    kept = per_week.join(opted, PATIENT, "left_anti")
+    out = weeks.with_week_columns(kept, "iso_year", "iso_week").select(
         *PATIENT_WEEK, "iso_year", "iso_week",
         F.col("r.birth_date").alias("birth_date"), F.col("r.sex").alias("sex"),
         age_in_years(F.col("r.birth_date"), weeks.week_end()).alias("age"),
-        F.col("r.first_dose").alias("first_dose"),
     )
     return out.where(F.col("birth_date").isNotNull() & (F.col("age") >= 0))
 
@@ -125,10 +123,17 @@ def first_vaccination(vaccinations: DataFrame) -> DataFrame:
     )
 
 
-def vaccinated(population: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Population rows with ``vaccinated``: a dose on or before the week's end.
+def vaccinated_weeks(vaccinations: DataFrame, weeks: WeekSet) -> DataFrame:
+    """(patient, week) from the week holding the first dose on: a dose on or before the week's end."""
+    first = first_vaccination(vaccinations)
+    # Week w's Sunday is day 7w + 6 from the base, so the dose counts from w = ceil((day - 6) / 7).
+    lo = ceil_div7(day_offset(F.col("first_dose"), weeks.base) - 6)
+    return explode_weeks(first, weeks, lo, F.lit(weeks.hi)).select(*PATIENT_WEEK)
 
-    Reads the ``first_dose`` carried by ``registered_population``.
-    """
-    flag = F.coalesce(F.col("first_dose") <= weeks.week_end(), F.lit(False))
-    return population.withColumn("vaccinated", flag)
+
+def vaccinated(population: DataFrame, vaccinations: DataFrame, weeks: WeekSet) -> DataFrame:
+    """Population rows with ``vaccinated``: a dose on or before the week's end."""
+    flagged = vaccinated_weeks(vaccinations, weeks).withColumn("vaccinated", F.lit(True))
+    return population.join(flagged, PATIENT_WEEK, "left").withColumn(
+        "vaccinated", F.coalesce(F.col("vaccinated"), F.lit(False))
+    )

@@ -150,10 +150,11 @@ def standardised_rate(wide: DataFrame) -> DataFrame:
         dens.append(den)
 
     def null_sum(cols: list[Column]) -> Column:
+        # Sum skipping NULLs, NULL when every value is NULL; linear in the number of columns.
         total = None
         for c in cols:
-            total = c if total is None else F.coalesce(total + c, total, c)
-        return total
+            total = F.coalesce(c, F.lit(0)) if total is None else total + F.coalesce(c, F.lit(0))
+        return F.when(F.coalesce(*cols).isNotNull(), total)
 
     rate = null_sum(terms)
     return wide.select(

@@ -23,16 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.temporal import WeekSet
-from cohortlens.plans import codelists, indicators, rates, ratios, weeks
+from cohortlens.plans import aggregate, codelists, indicators, rates, ratios, weeks
 from cohortlens.plans.study import Study
 from cohortlens.sources import store
-from cohortlens.spec import DEFAULT_PARAMS, StudyParams
+from cohortlens.spec import COUNT_COLUMNS, DEFAULT_PARAMS, StudyParams
 
 INDICATOR_SCHEMA = (
     "practice_id string, patient_id bigint, indicator_date date, age int, category string, "
     "kind string, source string, source_type string, load_week int, indicator_month int"
 )
 LEDGER_SCHEMA = "source string, feed string, iso_year_week int"
+PRACTICE_WEEK_SCHEMA = ", ".join(
+    ["iso_year int", "iso_week int", "year_week int", "week_start date", "week_end date",
+     "practice_id string"] + [f"{c} bigint" for c in COUNT_COLUMNS] + ["sd_network double", "sd_rest double"]
+)
 
 
 def _path(root: str, name: str) -> str:
@@ -134,11 +138,14 @@ def aggregate_weeks(spark: SparkSession, folder: str, target: str, weekset: Week
                     params: StudyParams = DEFAULT_PARAMS, stored_indicators: DataFrame | None = None) -> None:
     """Compute and store the practice-week rows of ``weekset``, in chunks of weeks.
 
-    Weeks are independent, so chunking only bounds the patient-week rows in flight.
+    Weeks are independent, so chunking only bounds the patient-week rows in flight; the indicator
+    table is built (or read) once and shared by every chunk.
     """
+    if not weekset.indices:
+        return
+    if stored_indicators is None:
+        stored_indicators = Study(spark, folder, params).indicators
     for chunk in _chunks(weekset, params.weeks_per_chunk):
-        if not chunk.indices:
-            continue
         _write_weeks(Study(spark, folder, params, week_subset=chunk,
                            stored_indicators=stored_indicators), target)
 
@@ -164,8 +171,8 @@ def weekly_aggregate_increment(spark: SparkSession, folder: str, root: str,
     year_weeks = [int(r[0]) for r in pending.calendar(spark).select("year_week").collect()] if pending.indices else []
     written = store.read_if_exists(spark, target)
     if written is None or not year_weeks:
-        return s.practice_week.drop("week_idx").where(F.lit(False))
-    return written.where(F.col("year_week").isin(year_weeks))
+        return spark.createDataFrame([], PRACTICE_WEEK_SCHEMA)
+    return written.where(F.col("year_week").isin(year_weeks)).select(*aggregate.PRACTICE_WEEK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- publication

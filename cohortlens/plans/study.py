@@ -89,15 +89,19 @@ class Study:
     # ------------------------------------------------------------------ cohort
     @cached_property
     def population(self) -> DataFrame:
-        return cohort.registered_population(self.t.registrations, self.weeks, self.t.vaccinations)
+        return cohort.registered_population(self.t.registrations, self.weeks)
 
     @cached_property
     def flags(self) -> DataFrame:
-        """Population with prevalence, incidence, smoking status and vaccination."""
+        """Population with prevalence, incidence, smoking status and vaccination.
+
+        Materialised once: the cohort, the anchors, the inhaler ratios and the wide patient-week
+        row all start from it, so it is written once instead of being recomputed by each.
+        """
         w = self.weeks
         base = cohort.prevalence(self.population, self.t.risk_episodes, w)
         base = cohort.smoking_status(base, self.day_ranks, w)
-        return cohort.vaccinated(base, w)
+        return cut_lineage(cohort.vaccinated(base, self.t.vaccinations, w), "patient-weeks")
 
     @cached_property
     def day_ranks(self) -> DataFrame:
@@ -105,8 +109,7 @@ class Study:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        w = self.weeks
-        return cohort.cohort(cohort.prevalence(self.population, self.t.risk_episodes, w))
+        return cohort.cohort(self.flags)
 
     # ------------------------------------------------------------------ features
     def _recent(self, days_before: int, days_after: int) -> DataFrame:
