@@ -1,4 +1,4 @@
-"""Data-quality and load audits over the extracts, the reference tables and the indicator feeds."""
+"""Data-quality and load audits over the extracts, the lookup tables and the indicator feeds."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def usage_duplicate_weeks(usage: DataFrame) -> DataFrame:
 
 def key_violation_report(usage: DataFrame, practices: DataFrame, terms: DataFrame,
                          registrations: DataFrame) -> DataFrame:
-    """Repeated keys and missing required values that would abort loads of the reference tables."""
+    """Repeated keys and missing required values that would abort loads of the lookup tables."""
     def tagged(df: DataFrame, table: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), "violation", "key_value", "row_count")
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the input tables registered as views.
+"""Expected-result SQL of the jobs, for DuckDB over the input tables registered as views.
 
 Each ``<job>.sql`` file states what one job returns, written independently of the Spark code (by
 a different method where possible: correlated subqueries, recursive CTEs, self-joins). Shared
@@ -39,7 +39,7 @@ def _blocks(name: str, seen: list[str]) -> None:
         seen.append(name)
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """The complete DuckDB statement of one job."""
     text = _read(job)
     order: list[str] = []
@@ -53,5 +53,5 @@ def reference_sql(job: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every job that has one."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("[!_]*.sql"))}
+    """Expected-result SQL of every job that has one."""
+    return {p.stem: expected_sql(p.stem) for p in sorted(HERE.glob("[!_]*.sql"))}
