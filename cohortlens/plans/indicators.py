@@ -50,8 +50,11 @@ INDICATOR_KEY = ["practice_id", "patient_id", "indicator_date", "category"]
 # ---------------------------------------------------------------------------- load rules
 
 def permitted(df: DataFrame, usage: DataFrame) -> DataFrame:
-    """Rows whose (source, practice) pair appears in practice usage."""
-    return df.join(F.broadcast(practice_sources(usage)), ["source", "practice_id"], "left_semi")
+    """Rows whose (source, practice) pair appears in practice usage.
+
+    The pairs table has one row per practice and extract; it is broadcast after a size check.
+    """
+    return df.join(broadcast_if_small(practice_sources(usage)), ["source", "practice_id"], "left_semi")
 
 
 def plausible(df: DataFrame, date_col: str, floor, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
