@@ -25,6 +25,7 @@ from cohortlens.functions.codes import local_code_key, product_code_key
 from cohortlens.plans.codelists import expand_concepts, expand_drugs, select_conditions
 from cohortlens.plans.weeks import practice_sources
 from cohortlens.session import broadcast_if_small, cut_lineage
+from cohortlens.sources.extracts import scan_extracts
 from cohortlens.spec import (
     CLINICAL_CONDITIONS,
     DEFAULT_PARAMS,
@@ -214,7 +215,7 @@ def feed_rank() -> Column:
 
 def with_source_info(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach source kind, load week and priority; the catalog has one row per extract source."""
-    return feeds.join(F.broadcast(catalog), "source")
+    return scan_extracts(feeds, catalog)
 
 
 def merge_indicators(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
