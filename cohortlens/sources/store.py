@@ -52,22 +52,21 @@ def _has_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_rows(target: str, batch: DataFrame, key: Sequence[str],
-                    partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append the rows of ``batch`` whose ``key`` is not stored at ``target``; return them.
+                    partition_by: Sequence[str] = ()) -> None:
+    """Append the rows of ``batch`` whose ``key`` is not stored at ``target`` yet.
 
-    The batch is checkpointed before the append, so the rows written are exactly the rows decided
-    on, even though the same path is read for the anti-join.
+    When rows are stored, the batch is first materialised in the checkpoint folder, so the rows
+    written are exactly the rows decided on, even though the same path is read for the anti-join.
+    A first load has nothing to compare against and is written directly.
     """
     spark = batch.sparkSession
     stored = read_if_exists(spark, target)
     if stored is not None:
-        batch = batch.join(stored.select(*key).distinct(), list(key), "left_anti")
-    fresh = cut_lineage(batch)
-    writer = fresh.write.mode("append")
+        batch = cut_lineage(batch.join(stored.select(*key).distinct(), list(key), "left_anti"), "new-rows")
+    writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return fresh
 
 
 def append_weeks(target: str, rows: DataFrame, partition_col: str = "year_week") -> None:
