@@ -45,12 +45,12 @@ def _path(root: str, name: str) -> str:
 
 # ---------------------------------------------------------------------------- code lists
 
-def build_code_lists(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def build_code_lists(spark: SparkSession, folder: str, root: str, study: Study | None = None) -> DataFrame:
     """Replace the rule snapshot, the three code lists and the unlabelled-code report.
 
     Returns the three lists in one table (list_name, condition_id, condition_name, code, term).
     """
-    s = Study(spark, folder)
+    s = study or Study(spark, folder)
     store.replace_table(_path(root, "rule_snapshot"), codelists.snapshot_rules(s.t.code_rules))
     store.replace_table(_path(root, "clinical_code_list"), s.clinical_list)
     store.replace_table(_path(root, "local_drug_list"), s.local_list)
@@ -87,14 +87,14 @@ def _pending_feed_filter(pending: Sequence[tuple[str, str]]):
 
 
 def resume_indicator_load(spark: SparkSession, folder: str, root: str,
-                          params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+                          params: StudyParams = DEFAULT_PARAMS, study: Study | None = None) -> DataFrame:
     """Load every (source, feed) not yet in the ledger; return the whole stored indicator table.
 
     All pending feeds are computed in one plan: the earliest source, then feed, wins among them,
     and keys already stored are left alone (stored rows were written by earlier, higher-priority
     loads). Extract scans are narrowed to the pending sources, so the filter reaches Parquet.
     """
-    s = Study(spark, folder, params)
+    s = study or Study(spark, folder, params)
     latest = s.latest_year_week
     ledger = store.read_if_exists(spark, _path(root, "load_ledger"), LEDGER_SCHEMA)
     todo = weeks.pending_loads(s.t.extract_runs, ledger, latest).select("source", "feed", "iso_year_week").collect()
@@ -193,9 +193,9 @@ def weekly_refresh(spark: SparkSession, folder: str, root: str,
     A failed stage raises before anything later is written; the published tables are replaced
     only after the practice-week table holds every complete week.
     """
-    build_code_lists(spark, folder, root)
     s = Study(spark, folder, params)
-    stored = resume_indicator_load(spark, folder, root, params)
+    build_code_lists(spark, folder, root, s)
+    stored = resume_indicator_load(spark, folder, root, params, s)
     weekly_aggregate_increment(spark, folder, root, params, stored_indicators=stored)
     practice_week = spark.read.parquet(_path(root, "practice_week"))
     publish(spark, folder, root, practice_week)

@@ -52,7 +52,9 @@ class Study:
     # ------------------------------------------------------------------ code lists
     @cached_property
     def clinical_codes(self) -> DataFrame:
-        return indicators.clinical_codes(self.t.code_rules, self.t.concept_relations)
+        """Matching table of the clinical list; shares the list's concept closure."""
+        return cut_lineage(self.clinical_list.select(
+            "concept_id", "condition_id", F.col("condition_name").alias("category")), "clinical-codes")
 
     @cached_property
     def drug_codes(self) -> DataFrame:
@@ -60,8 +62,8 @@ class Study:
 
     @cached_property
     def clinical_list(self) -> DataFrame:
-        return codelists.clinical_code_list(self.t.code_rules, self.t.concept_relations,
-                                            self.t.concept_terms)
+        return cut_lineage(codelists.clinical_code_list(self.t.code_rules, self.t.concept_relations,
+                                                        self.t.concept_terms), "clinical-list")
 
     @cached_property
     def national_list(self) -> DataFrame:
