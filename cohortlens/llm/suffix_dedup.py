@@ -4,8 +4,9 @@ Suffixes are ordered only through the threshold length: equal groups are then ex
 windows. The sort works from the most significant digit. The first digit is the window's anchor, its
 gram with the smallest hash, and that gram's place in the window. Neighbouring windows mostly share
 their anchor, so they travel to its part together as one stretch of text, about four bytes for each
-suffix instead of fifty. Each later digit compares further bytes, and only groups that still hold
-several documents go on to the next one.
+suffix instead of fifty. The second digit is the text next to the anchor, on the side where the window
+has more of it. The others are the window's bytes in turn. Only groups that still hold several documents
+go on to the next digit.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cohortlens.llm.blocks import (
     text_blocks, unsqueeze)
 from cohortlens.llm.columns import shuffle_width
 
-GRAM = 16
+GRAM = 12
 DIGIT = 25
 SLICE = 1 << 20
 PLACE_BITS = np.uint64(24)
@@ -75,8 +76,8 @@ def stretches(block: Block, length: int, parts: int) -> pa.Table:
     rows = []
     for part, found in sent.items():
         owner, starts, windows, anchors, text = (np.concatenate(x) for x in zip(*found))
-        rows.append((part, block.number, squeeze(owner), squeeze(starts), squeeze(windows), squeeze(anchors),
-                     zstandard.ZstdCompressor(level=3).compress(text.tobytes())))
+        rows.append((part, block.number, squeeze(owner), squeeze(starts), squeeze(np.cumsum(windows)),
+                     squeeze(np.cumsum(anchors)), zstandard.ZstdCompressor(level=5).compress(text.tobytes())))
     return table(STRETCH_SCHEMA, rows)
 
 
@@ -91,34 +92,49 @@ def several_documents(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     return several, smallest
 
 
+def hash_bytes(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A hash of ``length`` bytes from each place on; ``words`` has the eight bytes from every place on."""
+    found = np.zeros(len(places), dtype=np.uint64)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        found = mixed(found * np.uint64(MULTIPLIER) + words[places + step])
+    return found
+
+
 def later_windows(rows: pa.Table, length: int) -> pa.Table:
     """The spans of windows that a document with a smaller id has too, among one part's stretches."""
-    block = np.repeat(rows.column("block").to_numpy(), [len(unsqueeze(x.as_py())) for x in rows.column("ids")])
-    ids, starts, windows, anchors = (
-        np.concatenate([unsqueeze(x.as_py()) for x in rows.column(c)]) for c in ("ids", "starts", "windows", "anchors"))
+    columns = {c: [unsqueeze(x.as_py()) for x in rows.column(c)] for c in ("ids", "starts", "windows", "anchors")}
+    block = np.repeat(rows.column("block").to_numpy(), [len(x) for x in columns["ids"]])
+    ids, starts = np.concatenate(columns["ids"]), np.concatenate(columns["starts"])
+    windows, anchors = (np.concatenate([np.diff(x, prepend=0) for x in columns[c]]) for c in ("windows", "anchors"))
     unpack = zstandard.ZstdDecompressor().decompress
     data = np.frombuffer(b"".join(unpack(x.as_py()) for x in rows.column("bytes")), np.uint8)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     sizes = windows + length - 1
     text = np.cumsum(sizes) - sizes
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # eight bytes from each place on
-    gram = mixed(words[text + anchors] * np.uint64(MULTIPLIER) + mixed(words[text + anchors + GRAM - 8]))
-    alive = np.flatnonzero(several_documents(gram, ids)[0])
-    # From here on single windows: their stretch, their place in the text, and the digits read so far.
-    count = windows[alive]
-    stretch = np.repeat(alive, count)
-    shift = gather(np.zeros(len(alive), dtype=np.int64), count)
-    group = mixed(gram[stretch] + (anchors[stretch] - shift).astype(np.uint64))
-    several, smallest = several_documents(group, ids[stretch]) if len(stretch) else (np.zeros(0, bool),) * 2
+    # A window whose anchor lies at least ``reach`` bytes in has that many before it, any other after it.
+    reach = (length - GRAM) // 2
+    before = np.clip(anchors - reach + 1, 0, windows)
+    parts = []
+    for first, count, place in ((np.zeros_like(before), before, anchors - reach), (before, windows - before, anchors)):
+        with_text = np.flatnonzero(count)
+        if len(with_text):
+            group = hash_bytes(words, (text + place)[with_text], GRAM + reach)
+            several, _ = several_documents(group, ids[with_text])
+            alive, group = with_text[several], group[several]
+            shift = gather(first[alive], count[alive])
+            stretch = np.repeat(alive, count[alive])
+            at = (anchors[stretch] - shift).astype(np.uint64)
+            parts.append((stretch, shift, mixed(np.repeat(group, count[alive]) + at)))
+    # From here on single windows: their stretch, their place in it, and the digits read so far.
+    stretch, shift, group = (np.concatenate(x) for x in zip(*parts))
+    smallest = ids[stretch]
     for depth in range(0, length, DIGIT):
-        stretch, shift, group = stretch[several], shift[several], group[several]
         if not len(stretch):
-            return table(SPAN_SCHEMA, [])
-        place, digit = text[stretch] + shift + depth, np.zeros(len(stretch), dtype=np.uint64)
-        end = min(DIGIT, length - depth)
-        for step in [*range(0, end - 8, 8), end - 8]:
-            digit = mixed(digit * np.uint64(MULTIPLIER) + words[place + step])
+            break
+        digit = hash_bytes(words, text[stretch] + shift + depth, min(DIGIT, length - depth))
         group = mixed(group * np.uint64(MULTIPLIER) + digit)
         several, smallest = several_documents(group, ids[stretch])
+        stretch, shift, group, smallest = (x[several] for x in (stretch, shift, group, smallest))
     later = ids[stretch] > smallest
     stretch, place = stretch[later], (starts[stretch] + shift)[later]
     found = []
