@@ -94,7 +94,7 @@ def drop_repeated_passages(
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"window must be at least {PERIOD} words")
-    parts = 2 * shuffle_width(documents)
+    parts = shuffle_width(documents)
     texts = text_blocks(documents, id_column, text_column)
 
     def send_anchors(rows: pa.Table) -> pa.Table:
