@@ -19,11 +19,6 @@ def monday_of(year_week: int) -> dt.date:
     return dt.date.fromisocalendar(year_week // 100, year_week % 100, 1)
 
 
-def year_week_of(day: dt.date) -> int:
-    iso = day.isocalendar()
-    return iso[0] * 100 + iso[1]
-
-
 def week_start(day: Column) -> Column:
     """Monday of the ISO week holding ``day``."""
     return F.date_sub(day, F.weekday(day))
@@ -53,11 +48,6 @@ def day_offset(day: Column, base: dt.date) -> Column:
     return F.datediff(day, F.lit(base))
 
 
-def week_index(day: Column, base: dt.date) -> Column:
-    """Index of the week holding ``day``, counted from the week starting ``base``."""
-    return F.floor(day_offset(day, base) / 7).cast("int")
-
-
 def floor_div7(days: Column) -> Column:
     return F.floor(days / 7).cast("int")
 

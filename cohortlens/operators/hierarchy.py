@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.session import cut_lineage, scratch_path
 
 
-def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def descendants(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Pairs (seed_id, concept_id) with ``concept_id`` reachable from ``seed_id`` in one or more steps.
 
     ``seeds`` has a ``seed_id`` column; ``edges`` has ``parent_id`` and ``child_id``. A seed on a
@@ -43,7 +43,7 @@ def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> D
 
     paths = [write(step(start.withColumn("concept_id", F.col("seed_id"))))]
     frontier = spark.read.parquet(paths[0])
-    for _ in range(max_rounds):
+    while True:
         reached = spark.read.parquet(*paths)
         path = write(step(frontier).join(reached, ["seed_id", "concept_id"], "left_anti"))
         fresh = spark.read.parquet(path)
@@ -51,4 +51,3 @@ def descendants(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> D
             return reached
         paths.append(path)
         frontier = fresh
-    raise RuntimeError(f"hierarchy deeper than {max_rounds} levels")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions.calendar import iso_week, iso_year, week_start
 from cohortlens.plans.indicators import INDICATOR_KEY, drug_code_present, feed_rank, with_source_info
 from cohortlens.plans.weeks import practice_sources
-from cohortlens.session import broadcast_if_small
 from cohortlens.sources.store import constraint_violations
 from cohortlens.spec import DEFAULT_PARAMS, StudyParams
 
@@ -30,7 +29,7 @@ def _first_failure(rows: DataFrame, date_col: str, code_ok, floor, params: Study
 
 def _with_listing(df: DataFrame, usage: DataFrame) -> DataFrame:
     listed = practice_sources(usage).withColumn("_listed", F.lit(True))
-    return df.join(broadcast_if_small(listed), ["source", "practice_id"], "left")
+    return df.join(listed, ["source", "practice_id"], "left")
 
 
 def rejected_records(events: DataFrame, rx: DataFrame, usage: DataFrame,

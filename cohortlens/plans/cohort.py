@@ -30,25 +30,24 @@ def registered_population(registrations: DataFrame, weeks: WeekSet) -> DataFrame
 
     A spell covers week w when it starts on or before the lookback start and ends (if at all) on
     or after the Sunday. A patient with any opted-out row is excluded. With several covering
-    spells, birth date and sex come from the least one. Rows without a birth date or with a
-    negative age are dropped.
+    spells, birth date and sex come from the least one that has a birth date. Rows without one or
+    with a negative age are dropped.
 
-    Spells are expanded to weeks straight after the scan, before any shuffle, so the one shuffle
-    (on patient and week, for the de-duplication) sees the expanded size and spreads it over enough
-    partitions.
+    Opted-out patients leave while rows are still spells, so that expanded weeks are shuffled only
+    once, for the de-duplication.
     """
-    spells = registrations.select(*PATIENT, "birth_date", "sex", "start_date", "end_date")
+    opted = registrations.where(F.col("opted_out")).select(*PATIENT).distinct()
+    spells = (registrations.where(F.col("birth_date").isNotNull()).join(opted, PATIENT, "left_anti")
+              .select(*PATIENT, "birth_date", "sex", "start_date", "end_date"))
     covered = weeks_covered(spells, weeks, F.col("start_date"), F.col("end_date"),
                             start_lag_days=weeks.lookback_days)
     per_week = covered.groupBy(*PATIENT_WEEK).agg(F.min(F.struct("birth_date", "sex")).alias("r"))
-    opted = registrations.where(F.col("opted_out")).select(*PATIENT).distinct()
-    kept = per_week.join(opted, PATIENT, "left_anti")
-    out = weeks.with_week_columns(kept, "iso_year", "iso_week").select(
+    out = weeks.with_week_columns(per_week, "iso_year", "iso_week").select(
         *PATIENT_WEEK, "iso_year", "iso_week",
         F.col("r.birth_date").alias("birth_date"), F.col("r.sex").alias("sex"),
         age_in_years(F.col("r.birth_date"), weeks.week_end()).alias("age"),
     )
-    return out.where(F.col("birth_date").isNotNull() & (F.col("age") >= 0))
+    return out.where("age >= 0")
 
 
 def asthma_episode_weeks(episodes: DataFrame, weeks: WeekSet) -> DataFrame:

@@ -108,11 +108,14 @@ def exacerbation_severity(cohort: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def inhaler_counts(indicators: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Per patient-week with both: reliever and preventer class-days, and their ratio."""
+def inhaler_counts(indicators: DataFrame, weeks: WeekSet, window_weeks: int = 1) -> DataFrame:
+    """Per patient-week with both: reliever and preventer class-days, and their ratio.
+
+    Counts cover the ``window_weeks`` weeks that end with the patient-week.
+    """
     rows = _of(indicators, (*RELIEVERS, PREVENTER))
     idx = F.floor(day_offset(F.col("indicator_date"), weeks.base) / 7).cast("int")
-    in_week = explode_weeks(rows, weeks, idx, idx)
+    in_week = explode_weeks(rows, weeks, idx, idx + (window_weeks - 1))
     counts = in_week.groupBy(*PATIENT_WEEK).agg(
         F.count_if(F.col("category").isin(list(RELIEVERS))).alias("relievers"),
         F.count_if(F.col("category") == PREVENTER).alias("preventers"),

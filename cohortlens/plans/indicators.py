@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.codes import local_code_key, product_code_key
 from cohortlens.plans.codelists import expand_concepts, expand_drugs, select_conditions
 from cohortlens.plans.weeks import practice_sources
-from cohortlens.session import broadcast_if_small, cut_lineage
+from cohortlens.session import cut_lineage
 from cohortlens.sources.extracts import scan_extracts
 from cohortlens.spec import (
     CLINICAL_CONDITIONS,
@@ -55,7 +55,7 @@ def permitted(df: DataFrame, usage: DataFrame) -> DataFrame:
 
     The pairs table has one row per practice and extract; it is broadcast after a size check.
     """
-    return df.join(broadcast_if_small(practice_sources(usage)), ["source", "practice_id"], "left_semi")
+    return df.join(practice_sources(usage), ["source", "practice_id"], "left_semi")
 
 
 def plausible(df: DataFrame, date_col: str, floor, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
@@ -93,15 +93,6 @@ def valid_prescription_records(rx: DataFrame, usage: DataFrame,
 
 # ---------------------------------------------------------------------------- code lists
 
-def clinical_codes(rules: DataFrame, relations: DataFrame) -> DataFrame:
-    """(concept_id, condition_id, category) of the selected clinical conditions, checkpointed."""
-    sel = rules.where(F.col("condition_id").isin(list(CLINICAL_CONDITIONS)))
-    names = select_conditions(rules, CLINICAL_CONDITIONS).select(
-        "condition_id", F.col("condition_name").alias("category"))
-    codes = expand_concepts(sel, relations).join(names, "condition_id")
-    return cut_lineage(codes.select("concept_id", "condition_id", "category"))
-
-
 def drug_codes(rules: DataFrame, relations: DataFrame) -> DataFrame:
     """One matching table for both drug coding systems: (system, code, condition_id, category).
 
@@ -136,7 +127,7 @@ def event_matches(events: DataFrame, usage: DataFrame, codes: DataFrame,
                   params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Valid clinical events matched to the clinical list, one row per event and category."""
     valid = valid_clinical_records(events, usage, params)
-    return valid.join(broadcast_if_small(codes), "concept_id").select(
+    return valid.join(codes, "concept_id").select(
         "source", F.lit("event_indicators").alias("feed"), *PATIENT,
         F.col("event_date").alias("indicator_date"), "category", "age", "extract_date",
     )
@@ -171,7 +162,7 @@ def drug_matches(rx: DataFrame, usage: DataFrame, codes: DataFrame,
         "source", *PATIENT, "issue_date", "age", "issue_type", "extract_date",
         F.explode(F.array(local_key, national_key)).alias("k"),
     ).where(F.col("k").isNotNull()).select("*", "k.system", "k.code").drop("k")
-    matched = keyed.join(broadcast_if_small(codes), ["system", "code"])
+    matched = keyed.join(codes, ["system", "code"])
     steroid = F.col("condition_id").isin(list(STEROID_CONDITIONS))
     inhaler = F.col("condition_id").isin(list(INHALER_CONDITIONS))
     non_repeat = F.col("issue_type").isNotNull() & (F.col("issue_type") != REPEAT_ISSUE_TYPE)
@@ -192,10 +183,6 @@ def drug_feeds(rx: DataFrame, usage: DataFrame, codes: DataFrame,
     return _day_rows(drug_matches(rx, usage, codes, params))
 
 
-def only_feeds(df: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    return df.where(F.col("feed").isin(list(feeds)))
-
-
 def all_feeds(events: DataFrame, rx: DataFrame, usage: DataFrame, clinical: DataFrame,
               drugs: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows of all five feeds, each with its source, before merging."""

@@ -135,9 +135,10 @@ def crude_rates(own: DataFrame, rest: DataFrame) -> DataFrame:
     return p.select(cols).unionByName(r.select(cols))
 
 
-def standardised_rate(wide: DataFrame) -> DataFrame:
+def standardised_rate(wide: DataFrame, weights: dict[str, float] = STANDARD_WEIGHTS) -> DataFrame:
     """Directly age-standardised prevalence of each row of wide counts.
 
+    ``weights`` has the standard population's share of each age band.
     Sum over bands with a positive denominator of band rate × standard weight, rounded half up to
     4 places; empty bands drop out without reweighting; NULL when no band has a positive
     denominator. Counts are the sums of the band counts (NULL when all are NULL).
@@ -145,7 +146,7 @@ def standardised_rate(wide: DataFrame) -> DataFrame:
     terms, nums, dens = [], [], []
     for band, _, _ in AGE_BANDS:
         num, den = F.col(f"Asthma{band}"), F.col(f"Population{band}")
-        terms.append(F.when(den > 0, num.cast("double") / den.cast("double") * STANDARD_WEIGHTS[band]))
+        terms.append(F.when(den > 0, num.cast("double") / den.cast("double") * weights[band]))
         nums.append(num)
         dens.append(den)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.plans import aggregate, codelists, indicators, rates, ratios, weeks
 from cohortlens.plans.study import Study
+from cohortlens.session import cut_lineage
 from cohortlens.sources import store
 from cohortlens.spec import COUNT_COLUMNS, DEFAULT_PARAMS, StudyParams
 
@@ -150,13 +151,19 @@ def aggregate_weeks(spark: SparkSession, folder: str, target: str, weekset: Week
                            stored_indicators=stored_indicators), target)
 
 
+def read_practice_weeks(spark: SparkSession, target: str) -> DataFrame:
+    """The stored practice-weeks; none before a week is complete."""
+    stored = store.read_if_exists(spark, target, PRACTICE_WEEK_SCHEMA)
+    return spark.createDataFrame([], PRACTICE_WEEK_SCHEMA) if stored is None else stored
+
+
 def weekly_aggregate_backfill(spark: SparkSession, folder: str, root: str,
                               params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Compute every week from the first study week to the latest complete week and store it."""
     s = Study(spark, folder, params)
     target = _path(root, "practice_week")
     aggregate_weeks(spark, folder, target, s.all_weeks, params)
-    return spark.read.parquet(target)
+    return read_practice_weeks(spark, target)
 
 
 def weekly_aggregate_increment(spark: SparkSession, folder: str, root: str,
@@ -165,23 +172,23 @@ def weekly_aggregate_increment(spark: SparkSession, folder: str, root: str,
     """Append only the weeks missing from the stored practice-week table; return the appended rows."""
     s = Study(spark, folder, params)
     target = _path(root, "practice_week")
-    stored = store.read_if_exists(spark, target)
+    stored = store.read_if_exists(spark, target, PRACTICE_WEEK_SCHEMA)
     pending = weeks.pending_week_set(spark, s.all_weeks, stored)
     aggregate_weeks(spark, folder, target, pending, params, stored_indicators)
     year_weeks = [int(r[0]) for r in pending.calendar(spark).select("year_week").collect()] if pending.indices else []
-    written = store.read_if_exists(spark, target)
-    if written is None or not year_weeks:
-        return spark.createDataFrame([], PRACTICE_WEEK_SCHEMA)
-    return written.where(F.col("year_week").isin(year_weeks)).select(*aggregate.PRACTICE_WEEK_COLUMNS)
+    return read_practice_weeks(spark, target).where(F.col("year_week").isin(year_weeks)).select(*aggregate.PRACTICE_WEEK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- publication
 
 def publish(spark: SparkSession, folder: str, root: str, practice_week: DataFrame) -> tuple[str, str]:
-    """Compute rates and ratios fully, then replace both published tables."""
+    """Compute rates and ratios fully, then replace both published tables.
+
+    If either cannot be computed, both earlier tables stay current.
+    """
     t = Study(spark, folder).t
-    rate_rows = rates.publish_rates(t.practice_usage, practice_week, t.practices)
-    ratio_rows = ratios.publish_ratios(t.practice_usage, practice_week, t.practices)
+    rate_rows = cut_lineage(rates.publish_rates(t.practice_usage, practice_week, t.practices), "rates")
+    ratio_rows = cut_lineage(ratios.publish_ratios(t.practice_usage, practice_week, t.practices), "ratios")
     return (store.replace_table(_path(root, "rates"), rate_rows),
             store.replace_table(_path(root, "ratios"), ratio_rows))
 
@@ -197,7 +204,7 @@ def weekly_refresh(spark: SparkSession, folder: str, root: str,
     build_code_lists(spark, folder, root, s)
     stored = resume_indicator_load(spark, folder, root, params, s)
     weekly_aggregate_increment(spark, folder, root, params, stored_indicators=stored)
-    practice_week = spark.read.parquet(_path(root, "practice_week"))
+    practice_week = read_practice_weeks(spark, _path(root, "practice_week"))
     publish(spark, folder, root, practice_week)
     counts = []
     for name in ("rule_snapshot", "clinical_code_list", "local_drug_list", "national_drug_list"):

@@ -136,7 +136,8 @@ class Study:
 
     @cached_property
     def inhaler_counts(self) -> DataFrame:
-        return features.inhaler_counts(self._recent(0, 0), self.weeks)
+        return features.inhaler_counts(self._recent(7 * (self.params.ratio_weeks - 1), 0), self.weeks,
+                                       self.params.ratio_weeks)
 
     @cached_property
     def ratios(self) -> DataFrame:

@@ -16,12 +16,6 @@ from cohortlens.spec import DEFAULT_PARAMS, FEEDS, StudyParams
 CALENDAR_COLUMNS = ("iso_year", "iso_week", "year_week", "week_start", "week_end", "lookback_start")
 
 
-def iso_weeks(spark: SparkSession, first_year_week: int, last_year_week: int | None,
-              lookback_days: int = 84) -> DataFrame:
-    """Every ISO week from ``first_year_week`` to ``last_year_week`` with its dates."""
-    return WeekSet.between(first_year_week, last_year_week, lookback_days).calendar(spark)
-
-
 def latest_complete_week(usage: DataFrame, runs: DataFrame) -> DataFrame:
     """One row: the newest complete week, or NULLs when no week qualifies.
 
@@ -53,12 +47,6 @@ def latest_complete_year_week(usage: DataFrame, runs: DataFrame) -> int | None:
     return None if row is None else row["year_week"]
 
 
-def study_weeks(usage: DataFrame, runs: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> WeekSet:
-    """All weeks from the first study week to the latest complete week."""
-    return WeekSet.between(params.first_year_week, latest_complete_year_week(usage, runs),
-                           params.lookback_days)
-
-
 def pending_weeks(spark: SparkSession, weeks: WeekSet, stored: DataFrame | None) -> DataFrame:
     """Weeks of ``weeks`` that have no stored row; gaps are refilled as well as the tail.
 

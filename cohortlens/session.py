@@ -1,15 +1,10 @@
-"""Session-level helpers: the shared checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and stored stages."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived lookup table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
@@ -46,13 +41,3 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables keep a shuffled join.
-
-    Use on derived lookup tables (code lists, source catalogs) whose size is not known in advance.
-    The count is one small job over an already-materialised table.
-    """
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df

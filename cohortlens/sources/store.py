@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.session import cut_lineage
 
@@ -34,9 +35,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing was written there yet."""
-    if not path_exists(spark, f"{path}/_SUCCESS") and not _has_parquet(spark, path):
+    if not _has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:
@@ -44,11 +45,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path)
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
+def _has_data(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
-    return len(fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*"))) > 0
+    # A stopped first write leaves only hidden names such as _temporary, which hold no rows.
+    return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
 def append_new_rows(target: str, batch: DataFrame, key: Sequence[str],
@@ -60,7 +62,7 @@ def append_new_rows(target: str, batch: DataFrame, key: Sequence[str],
     A first load has nothing to compare against and is written directly.
     """
     spark = batch.sparkSession
-    stored = read_if_exists(spark, target)
+    stored = read_if_exists(spark, target, batch.schema)
     if stored is not None:
         batch = cut_lineage(batch.join(stored.select(*key).distinct(), list(key), "left_anti"), "new-rows")
     writer = batch.write.mode("append")

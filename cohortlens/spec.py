@@ -177,6 +177,8 @@ class StudyParams:
     anchor_days: int = 28
     link_days: int = 7
     review_months: int = 12
+    # Weeks of inhaler indicators behind a patient-week's reliever-preventer ratio.
+    ratio_weeks: int = 1
     min_age: int = 0
     max_age: int = 120
     # Weeks computed per plan by the backfill; bounds the patient-week rows in flight.

@@ -29,17 +29,19 @@ KEY = indicators.INDICATOR_KEY
 COUNT_KEY = ["practice_id", "iso_year", "iso_week", "category"]
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1,
-                name_filter: str | None = None) -> DataFrame:
-    """A file stream of one extract table with its declared schema.
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
-    ``path`` is the folder files arrive in; ``name_filter`` (a file-name glob) picks the table's
-    files when several tables share the folder.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    return reader.parquet(path)
+
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream of one extract table with its declared schema, from the folder files arrive in."""
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(path))
+
+
+def _table_path(folder: str, table: str) -> str:
+    """A pattern that matches the table alone, whether it is one file or a folder of part files."""
+    return f"{folder}/{table}.parque[t]"
 
 
 def _changelog_writer(target: str):
@@ -57,17 +59,16 @@ def _matches(study: Study, events: DataFrame, rx: DataFrame) -> DataFrame:
     )
 
 
-def _extract_streams(spark: SparkSession, events_path: str, rx_path: str, files_per_batch: int,
-                     events_filter: str | None, rx_filter: str | None) -> tuple[DataFrame, DataFrame]:
-    return (read_stream(spark, events_path, "clinical_events", files_per_batch, events_filter),
-            read_stream(spark, rx_path, "prescriptions", files_per_batch, rx_filter))
+def _extract_streams(spark: SparkSession, events_path: str, rx_path: str,
+                     files_per_batch: int) -> tuple[DataFrame, DataFrame]:
+    return (read_stream(spark, events_path, "clinical_events", files_per_batch),
+            read_stream(spark, rx_path, "prescriptions", files_per_batch))
 
 
 def stream_indicators(spark: SparkSession, study: Study, events_path: str, rx_path: str,
-                      root: str, files_per_batch: int = 1, events_filter: str | None = None,
-                      rx_filter: str | None = None) -> None:
+                      root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Run the indicator stream over every file available now, then stop."""
-    events, rx = _extract_streams(spark, events_path, rx_path, files_per_batch, events_filter, rx_filter)
+    events, rx = _extract_streams(spark, events_path, rx_path, files_per_batch)
     ranked = indicators.with_source_info(_matches(study, events, rx), study.catalog).withColumn(
         "feed_rank", indicators.feed_rank())
     best = ranked.groupBy(*KEY).agg(
@@ -96,10 +97,9 @@ def current_indicators(spark: SparkSession, study: Study, root: str) -> DataFram
 
 
 def stream_weekly_counts(spark: SparkSession, study: Study, events_path: str, rx_path: str,
-                         root: str, files_per_batch: int = 1, events_filter: str | None = None,
-                         rx_filter: str | None = None) -> None:
+                         root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Run the weekly count stream over every file available now, then stop."""
-    events, rx = _extract_streams(spark, events_path, rx_path, files_per_batch, events_filter, rx_filter)
+    events, rx = _extract_streams(spark, events_path, rx_path, files_per_batch)
     rows = _matches(study, events, rx).select(
         "practice_id", "patient_id", "category", "indicator_date",
         iso_year(F.col("indicator_date")).alias("iso_year"),
@@ -127,14 +127,12 @@ def current_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_indicator_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Stream both extracts of ``folder`` into the indicator changelog under ``root``; return the table."""
     study = Study(spark, folder)
-    stream_indicators(spark, study, folder, folder, root, events_filter="clinical_events.parquet",
-                      rx_filter="prescriptions.parquet")
+    stream_indicators(spark, study, _table_path(folder, "clinical_events"), _table_path(folder, "prescriptions"), root)
     return current_indicators(spark, study, root)
 
 
 def weekly_indicator_counts_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     study = Study(spark, folder)
-    stream_weekly_counts(spark, study, folder, folder, root, events_filter="clinical_events.parquet",
-                         rx_filter="prescriptions.parquet")
+    stream_weekly_counts(spark, study, _table_path(folder, "clinical_events"), _table_path(folder, "prescriptions"), root)
     return current_weekly_counts(spark, root)
 

@@ -191,3 +191,18 @@ def test_event_validity_rules(spark):
     ], "source string, practice_id string, patient_id long, event_date date, age int, concept_id long, extract_date date")
     kept = {r.patient_id for r in indicators.valid_clinical_records(events, usage).collect()}
     assert kept == {1}
+
+
+def test_undated_spell_does_not_hide_a_dated_one(spark):
+    got = _pop(spark, [("P", 1, None, "F", D(2000, 1, 1), None, False),
+                       ("P", 1, D(1980, 1, 1), "M", D(2000, 1, 1), None, False)])
+    assert (got["P", 1].birth_date, got["P", 1].sex) == (D(1980, 1, 1), "M")
+
+
+def test_ratio_window_of_several_weeks(spark):
+    weeks = WeekSet.between(202101, 202103)
+    ind = spark.createDataFrame([("P", 1, D(2021, 1, 5), features.PREVENTER), ("P", 1, D(2021, 1, 12), features.RELIEVERS[0]),
+                                 ("P", 1, D(2021, 1, 13), features.RELIEVERS[0])], IND)
+    assert features.inhaler_counts(ind, weeks).count() == 0
+    two = features.inhaler_counts(ind, weeks, window_weeks=2).collect()
+    assert [(r.relievers, r.preventers, r.ratio) for r in two] == [(2, 1, 2.0)]
