@@ -16,13 +16,14 @@ from cohortlens.plans import (
     approx,
     audits,
     codelists,
-    features,
+    cohort,
     indicators,
     rates,
     ratios,
     refresh,
     weeks,
 )
+from cohortlens.plans.patient_weeks import FEATURE_COLUMNS
 from cohortlens.plans.study import Study
 from cohortlens.session import scratch_path
 from cohortlens.sources import store
@@ -195,44 +196,42 @@ def resume_indicator_load(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------- cohort and features
 
 def registered_population(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).population.select(*PW, "birth_date", "sex", "age")
+    return Study(spark, folder).patient_weeks().select(*PW, "birth_date", "sex", "age")
 
 
 def asthma_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).flags.select(*PW, "prevalent")
+    return Study(spark, folder).patient_weeks("episodes").select(*PW, "prevalent")
 
 
 def asthma_incidence(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).flags.select(*PW, "incident")
+    return Study(spark, folder).patient_weeks("episodes").select(*PW, "incident")
 
 
 def smoking_day_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).day_ranks.select("practice_id", "patient_id", "status_date", "day_rank")
+    return cohort.smoking_day_rank(Study(spark, folder).t.smoking_events)
 
 
 def smoking_status_asof(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).flags.select(*PW, "smoking_status")
+    return Study(spark, folder).patient_weeks("smoking").select(*PW, "smoking_status")
 
 
 def pneumococcal_vaccinated(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).flags.select(*PW, "vaccinated")
+    return Study(spark, folder).patient_weeks("vaccinations").select(*PW, "vaccinated")
 
 
 def exacerbation_anchors(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rows = s.weeks.with_week_columns(s.anchored, "iso_year", "iso_week")
+    rows = s.weeks.with_week_columns(s.anchors, "iso_year", "iso_week")
     return rows.select(*PW, F.col("indicator_date").alias("anchor_date"), "category")
 
 
 def acute_care_links(spark: SparkSession, folder: str) -> DataFrame:
-    s = Study(spark, folder)
-    rows = s.weeks.with_week_columns(s.links, "iso_year", "iso_week")
-    return rows.select(*PW, "has_prednisolone", "has_attack", "admission", "casualty")
+    return Study(spark, folder).cohort_weeks("anchors").where("anchored").select(
+        *PW, "has_prednisolone", "has_attack", "admission", "casualty")
 
 
 def exacerbation_severity(spark: SparkSession, folder: str) -> DataFrame:
-    s = Study(spark, folder)
-    return features.exacerbation_severity(s.cohort, s.links).select(*PW, "label")
+    return Study(spark, folder).cohort_weeks("anchors").select(*PW, "label")
 
 
 def inhaler_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,17 +239,16 @@ def inhaler_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def management_plan_status(spark: SparkSession, folder: str) -> DataFrame:
-    s = Study(spark, folder)
-    return features.management_plan(s.cohort, s.plans).select(*PW, "plan_date", "plan_status")
+    return Study(spark, folder).cohort_weeks("plans").where("plan_date IS NOT NULL").select(
+        *PW, "plan_date", "plan_status")
 
 
 def recent_asthma_review(spark: SparkSession, folder: str) -> DataFrame:
-    s = Study(spark, folder)
-    return features.recent_review(s.cohort, s.reviews).select(*PW, "reviewed")
+    return Study(spark, folder).cohort_weeks("reviews").select(*PW, "reviewed")
 
 
 def patient_week_features(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).patient_week.select(*features.FEATURE_COLUMNS)
+    return Study(spark, folder).patient_week.select(*FEATURE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- practice-week
@@ -406,7 +404,7 @@ def approx_weekly_distinct_patients(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_cohort_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_cohort_age_quantiles(Study(spark, folder).flags)
+    return approx.approx_cohort_age_quantiles(Study(spark, folder).cohort_weeks())
 
 
 def approx_network_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:

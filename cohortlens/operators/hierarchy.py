@@ -1,18 +1,23 @@
 """Transitive descendants over a parent-child edge table.
 
-Semi-naive evaluation: each round joins only the newly reached pairs to the edges and keeps the
-pairs not seen before, so repeated edges, several paths and cycles all terminate. Every round's
-new pairs are written to the shared checkpoint folder, and the reached set is simply all those
-files read together, so a round costs one write and one emptiness check, and lineage never grows.
+Each round walks several levels down from the pairs found last and keeps the pairs not seen before, so
+repeated edges, several paths and cycles all terminate. A round's new pairs are written to the shared
+checkpoint folder, and the reached set is simply all those files read together, so lineage never grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.session import cut_lineage, scratch_path
 
+# Levels walked between two writes. Duplicate paths are dropped only at the end of a round, so a higher
+# number saves Spark jobs and costs rows where concepts have several parents.
+LEVELS_PER_ROUND = 6
+
+PAIRS = "seed_id bigint, concept_id bigint"
+
 
 def descendants(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Pairs (seed_id, concept_id) with ``concept_id`` reachable from ``seed_id`` in one or more steps.
@@ -21,33 +26,32 @@ def descendants(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     cycle is its own descendant.
     """
     spark = seeds.sparkSession
-    links = cut_lineage(
-        edges.select("parent_id", "child_id")
-        .where(F.col("parent_id").isNotNull() & F.col("child_id").isNotNull())
-        .distinct(),
-        "edges",
-    )
-    start = seeds.select("seed_id").where(F.col("seed_id").isNotNull()).distinct()
-
-    def step(front: DataFrame) -> DataFrame:
-        return (
-            front.join(links, front.concept_id == links.parent_id)
-            .select("seed_id", F.col("child_id").alias("concept_id"))
-            .distinct()
-        )
-
-    def write(df: DataFrame) -> str:
-        path = scratch_path(spark, "closure")
-        df.write.parquet(path)
-        return path
-
-    paths = [write(step(start.withColumn("concept_id", F.col("seed_id"))))]
-    frontier = spark.read.parquet(paths[0])
-    while True:
-        reached = spark.read.parquet(*paths)
-        path = write(step(frontier).join(reached, ["seed_id", "concept_id"], "left_anti"))
-        fresh = spark.read.parquet(path)
-        if fresh.isEmpty():
-            return reached
-        paths.append(path)
-        frontier = fresh
+    edges = edges.select("parent_id", "child_id").where("parent_id IS NOT NULL AND child_id IS NOT NULL")
+    # Every child also leads to itself, so that one walk of n steps finds all pairs up to n levels apart.
+    onward = cut_lineage(edges.unionByName(edges.select(F.col("child_id").alias("parent_id"), "child_id"))
+                         .distinct(), "edges")
+
+    def walk(front: DataFrame, levels: int) -> DataFrame:
+        for _ in range(levels):
+            front = front.join(onward, front.concept_id == onward.parent_id).select(
+                "seed_id", F.col("child_id").alias("concept_id"))
+        return front.distinct()
+
+    paths = []
+
+    def write(pairs: DataFrame) -> int:
+        counted = Observation()
+        paths.append(scratch_path(spark, "closure"))
+        pairs.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(paths[-1])
+        return counted.get["rows"]
+
+    def read(*some: str) -> DataFrame:
+        return spark.read.schema(PAIRS).parquet(*some)
+
+    children = seeds.join(edges, F.col("seed_id") == F.col("parent_id")).select(
+        "seed_id", F.col("child_id").alias("concept_id"))
+    fresh = write(walk(children, LEVELS_PER_ROUND - 1))
+    while fresh:
+        found = walk(read(paths[-1]), LEVELS_PER_ROUND)
+        fresh = write(found.join(read(*paths), ["seed_id", "concept_id"], "left_anti"))
+    return read(*paths)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import round_double
@@ -22,14 +22,15 @@ def _scaled(value: Column, places: int) -> Column:
     return F.round(value * (10 ** places)).cast(_EXACT)
 
 
+def moment_columns(value: Column, places: int = 8) -> list[Column]:
+    """Aggregates ``n``, ``s1`` and ``s2``: count, Σk and Σk² of the values scaled to integers ``k``."""
+    k = _scaled(value, places)
+    return [F.count(value).alias("n"), F.sum(k).cast(_EXACT).alias("s1"), F.sum(k * k).cast(_EXACT).alias("s2")]
+
+
 def moments(df: DataFrame, by: Sequence[str], value: str, places: int = 8) -> DataFrame:
-    """Per group: n, Σk and Σk² of the values scaled to integers ``k``."""
-    k = _scaled(F.col(value), places)
-    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(k).cast(_EXACT).alias("s1"),
-        F.sum(k * k).cast(_EXACT).alias("s2"),
-    )
+    """``moment_columns`` per group that has values."""
+    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(*moment_columns(F.col(value), places))
 
 
 def sample_sd(n: Column, s1: Column, s2: Column, places: int = 8) -> Column:
@@ -47,16 +48,27 @@ def network_sd(df: DataFrame, week: Sequence[str], value: str, places: int = 8)
                     sample_sd(F.col("n"), F.col("s1"), F.col("s2"), places).alias("sd"))
 
 
+def with_spreads(members: DataFrame, week: Sequence[str], places: int = 8) -> DataFrame:
+    """Add the week's spreads to rows that hold each member's moments ``n``, ``s1`` and ``s2``.
+
+    ``n_values`` and ``sd`` are over all members, ``n_rest`` and ``sd_rest`` over the others; the
+    latter two are NULL for a member without values.
+    """
+    all_week = Window.partitionBy(*week)
+    own = [F.coalesce(F.col(c), F.lit(0)).cast(_EXACT) for c in ("n", "s1", "s2")]
+    total = [F.sum(c).over(all_week).cast(_EXACT) for c in own]
+    sums = members.select("*", *[t.alias(f"_t{i}") for i, t in enumerate(total)])
+    total = [F.col(f"_t{i}") for i in range(3)]
+    rest = [(t - o).cast(_EXACT) for t, o in zip(total, own)]
+    return sums.withColumns({
+        "n_values": total[0].cast("bigint"), "sd": sample_sd(*total, places),
+        "n_rest": F.when(F.col("n") > 0, rest[0].cast("bigint")),
+        "sd_rest": F.when(F.col("n") > 0, sample_sd(*rest, places)),
+    }).drop("_t0", "_t1", "_t2")
+
+
 def leave_one_out_sd(df: DataFrame, week: Sequence[str], member: str, value: str,
                      places: int = 8) -> DataFrame:
     """One row per (member, week) with values: ``n_rest`` and ``sd_rest`` over the other members."""
     own = moments(df, [member, *week], value, places)
-    total = own.groupBy(*week).agg(
-        F.sum("n").alias("tn"), F.sum("s1").cast(_EXACT).alias("t1"),
-        F.sum("s2").cast(_EXACT).alias("t2"),
-    )
-    joined = own.join(total, list(week))
-    n = F.col("tn") - F.col("n")
-    s1 = (F.col("t1") - F.col("s1")).cast(_EXACT)
-    s2 = (F.col("t2") - F.col("s2")).cast(_EXACT)
-    return joined.select(member, *week, n.alias("n_rest"), sample_sd(n, s1, s2, places).alias("sd_rest"))
+    return with_spreads(own, week, places).select(member, *week, "n_rest", "sd_rest")

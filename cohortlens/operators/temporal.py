@@ -2,9 +2,9 @@
 
 Every temporal rule of the weekly features ("covers the week", "overlaps the week", "in the four
 weeks before", "latest on or before the week's end") selects a *contiguous run of week indices* for
-one input row. Turning each row into that run with ``explode(sequence(lo, hi))`` replaces a range or
-theta join with a plain equi-join on (patient, week_idx), which Spark hash-partitions and which
-never meets the Cartesian product.
+one input row. The functions here give each row that run as a *span*, ``first_week`` to ``last_week``.
+Spans are shuffled as they are, one row each; ``expand_weeks`` turns them into weeks where they are
+used, so that a range or theta join becomes a plain grouping or equi-join on (patient, week_idx).
 """
 
 from __future__ import annotations
@@ -86,47 +86,50 @@ class WeekSet:
         return F.date_sub(self.week_start(), self.lookback_days)
 
 
-def explode_weeks(df: DataFrame, weeks: WeekSet, lo: Column, hi: Column) -> DataFrame:
-    """One row per input row and selected week index in ``[lo, hi]``; rows with no week vanish."""
-    lo_c = F.greatest(lo, F.lit(weeks.lo))
-    hi_c = F.least(hi, F.lit(weeks.hi))
-    out = df.withColumn(
-        "week_idx", F.explode(F.when(lo_c <= hi_c, F.sequence(lo_c, hi_c)))
-    )
+def week_span(df: DataFrame, weeks: WeekSet, lo: Column, hi: Column) -> DataFrame:
+    """Add the span ``[lo, hi]``, cut to the selected weeks; rows whose span is empty vanish."""
+    return df.withColumns({
+        "first_week": F.greatest(lo, F.lit(weeks.lo)), "last_week": F.least(hi, F.lit(weeks.hi)),
+    }).where("first_week <= last_week")
+
+
+def expand_weeks(spans: DataFrame, weeks: WeekSet) -> DataFrame:
+    """One row per span and selected week index in it."""
+    out = spans.withColumn("week_idx", F.explode(F.sequence("first_week", "last_week")))
     if not weeks.contiguous:
         out = out.where(F.col("week_idx").isin(list(weeks.indices)))
-    return out
+    return out.drop("first_week", "last_week")
 
 
 def weeks_of_day(df: DataFrame, weeks: WeekSet, day: Column, before: int, after: int) -> DataFrame:
-    """Weeks whose window [week_start - ``before`` days, week_end + ``after`` days] holds ``day``."""
+    """Span of weeks whose window [week_start - ``before`` days, week_end + ``after`` days] holds ``day``."""
     d = day_offset(day, weeks.base)
     # Week w holds it when 7w - before <= d <= 7w + 6 + after.
-    return explode_weeks(df, weeks, ceil_div7(d - 6 - after), floor_div7(d + before))
+    return week_span(df, weeks, ceil_div7(d - 6 - after), floor_div7(d + before))
 
 
 def weeks_covered(df: DataFrame, weeks: WeekSet, start: Column, end: Column | None,
                   start_lag_days: int = 0) -> DataFrame:
-    """Weeks with ``start <= week_start - start_lag_days`` and ``end >= week_end`` (end NULL: open)."""
+    """Span of weeks with ``start <= week_start - start_lag_days`` and ``end >= week_end`` (end NULL: open)."""
     s = day_offset(start, weeks.base)
     lo = ceil_div7(s + start_lag_days)
     if end is None:
         hi = F.lit(weeks.hi)
     else:
         hi = F.coalesce(floor_div7(day_offset(end, weeks.base) - 6), F.lit(weeks.hi))
-    return explode_weeks(df, weeks, lo, hi)
+    return week_span(df, weeks, lo, hi)
 
 
 def weeks_overlapped(df: DataFrame, weeks: WeekSet, start: Column, end: Column) -> DataFrame:
-    """Weeks with ``start <= week_end`` and ``end >= week_start``."""
+    """Span of weeks with ``start <= week_end`` and ``end >= week_start``."""
     lo = ceil_div7(day_offset(start, weeks.base) - 6)
     hi = floor_div7(day_offset(end, weeks.base))
-    return explode_weeks(df, weeks, lo, hi)
+    return week_span(df, weeks, lo, hi)
 
 
 def asof_weeks(events: DataFrame, weeks: WeekSet, keys: Sequence[str], date_col: str,
                anchor_offset_days: int) -> DataFrame:
-    """As-of join of dated states to weeks: the latest state dated on or before each week's anchor.
+    """As-of spans of dated states: the weeks for which each is the latest on or before the week's anchor.
 
     ``events`` holds at most one row per (keys, date). The anchor of week w is its Monday plus
     ``anchor_offset_days`` (6: the Sunday; -84: the lookback start). Each state is valid from its
@@ -142,4 +145,4 @@ def asof_weeks(events: DataFrame, weeks: WeekSet, keys: Sequence[str], date_col:
     hi = F.coalesce(
         floor_div7(day_offset(nxt, weeks.base) - 1 - anchor_offset_days), F.lit(weeks.hi)
     )
-    return explode_weeks(events, weeks, lo, hi).drop("_next_date")
+    return week_span(events, weeks, lo, hi).drop("_next_date")

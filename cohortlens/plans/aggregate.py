@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import exact_quotient
-from cohortlens.operators.spread import leave_one_out_sd, network_sd
+from cohortlens.operators.spread import leave_one_out_sd, moment_columns, network_sd, with_spreads
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.spec import AGE_BANDS, COUNT_COLUMNS, NO_EXACERBATION, SEVERITY_LABELS
 
@@ -77,20 +77,15 @@ def leave_one_out_ratio_sd(ratios: DataFrame) -> DataFrame:
     return leave_one_out_sd(ratios, ["week_idx"], "practice_id", "ratio")
 
 
-def practice_week_counts(features: DataFrame, ratios: DataFrame, weeks: WeekSet) -> DataFrame:
+def practice_week_counts(features: DataFrame, weeks: WeekSet) -> DataFrame:
     """One row per practice-week with a registered patient: 42 counts, ``sd_network``, ``sd_rest``.
 
-    ``features`` is the patient-week table (with ``week_idx``); ``ratios`` the cohort's inhaler
-    ratios. Both spreads are per-week or per-practice-week tables of bounded size, joined back on
-    the practice-week key.
+    ``features`` is the patient-week table (with ``week_idx``). It is read and aggregated once: both
+    spreads follow from each practice-week's count, sum and sum of squares of the patients' ratios.
     """
-    exprs = count_expressions()
     counts = features.groupBy("practice_id", "week_idx").agg(
-        *[e.cast("long").alias(n) for n, e in exprs.items()]
-    )
-    net = network_ratio_sd(ratios).select("week_idx", "sd_network")
-    loo = leave_one_out_ratio_sd(ratios).select("practice_id", "week_idx", "sd_rest")
-    out = counts.join(net, "week_idx", "left").join(loo, ["practice_id", "week_idx"], "left")
+        *[e.cast("long").alias(n) for n, e in count_expressions().items()], *moment_columns(F.col("ratio")))
+    out = with_spreads(counts, ["week_idx"]).withColumnRenamed("sd", "sd_network")
     out = weeks.with_week_columns(out, "iso_year", "iso_week", "year_week", "week_start", "week_end")
     return out.select("week_idx", *PRACTICE_WEEK_COLUMNS)
 

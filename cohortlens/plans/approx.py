@@ -38,9 +38,9 @@ def weekly_quantiles(df: DataFrame, value: str, out_type: str, names: tuple[str,
     )
 
 
-def approx_cohort_age_quantiles(flags: DataFrame) -> DataFrame:
-    """Age quantiles of the prevalent patient-weeks of each week."""
-    return weekly_quantiles(flags.where(F.col("prevalent")), "age", "int", ("age_p50", "age_p90"))
+def approx_cohort_age_quantiles(cohort: DataFrame) -> DataFrame:
+    """Age quantiles of the cohort's patient-weeks of each week."""
+    return weekly_quantiles(cohort, "age", "int", ("age_p50", "age_p90"))
 
 
 def approx_network_ratio_quantiles(ratios: DataFrame) -> DataFrame:

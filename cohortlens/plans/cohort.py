@@ -1,8 +1,8 @@
-"""Registered population and the asthma cohort, one row per patient-week.
+"""Spans of the asthma cohort's register data: registrations, episodes, smoking and vaccinations.
 
-All rows are keyed by the patient pair (practice_id, patient_id) and ``week_idx``. Each input row
-(a registration spell, a register episode, a dated smoking status) is turned into the run of weeks
-it applies to, so every step is an equi-join or an aggregate on that key.
+Each function turns one input table into rows of (patient, ``first_week``, ``last_week``) and what
+they say about the patient in those weeks, for ``plans.patient_weeks`` to merge. A patient is the
+pair (practice_id, patient_id).
 """
 
 from __future__ import annotations
@@ -10,72 +10,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.codes import age_in_years, folded, smoking_rank
 from cohortlens.functions.calendar import ceil_div7, day_offset
-from cohortlens.operators.temporal import (
-    WeekSet,
-    asof_weeks,
-    explode_weeks,
-    weeks_covered,
-    weeks_overlapped,
-)
-from cohortlens.spec import ASTHMA_GROUP, SMOKING_LABELS, UNKNOWN_SMOKING
+from cohortlens.functions.codes import folded, smoking_rank
+from cohortlens.operators.temporal import WeekSet, asof_weeks, week_span, weeks_covered, weeks_overlapped
+from cohortlens.plans.patient_weeks import PATIENT, pack_person
+from cohortlens.spec import ASTHMA_GROUP
 
-PATIENT = ["practice_id", "patient_id"]
-PATIENT_WEEK = ["practice_id", "patient_id", "week_idx"]
+SPAN = [*PATIENT, "first_week", "last_week"]
 
 
-def registered_population(registrations: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Registered, non-opted-out patients of each week with sex and age at the week's end.
+def registration_spans(registrations: DataFrame, weeks: WeekSet) -> DataFrame:
+    """Weeks a patient is registered in, with birth date and sex; all weeks of an opted-out patient.
 
     A spell covers week w when it starts on or before the lookback start and ends (if at all) on
-    or after the Sunday. A patient with any opted-out row is excluded. With several covering
-    spells, birth date and sex come from the least one that has a birth date. Rows without one or
-    with a negative age are dropped.
-
-    Opted-out patients leave while rows are still spells, so that expanded weeks are shuffled only
-    once, for the de-duplication.
+    or after the Sunday. Spells without a birth date say nothing. With several covering spells, the
+    least (birth date, sex) counts.
     """
-    opted = registrations.where(F.col("opted_out")).select(*PATIENT).distinct()
-    spells = (registrations.where(F.col("birth_date").isNotNull()).join(opted, PATIENT, "left_anti")
-              .select(*PATIENT, "birth_date", "sex", "start_date", "end_date"))
+    opted = registrations.where(F.col("opted_out")).select(
+        *PATIENT, F.lit(weeks.lo).alias("first_week"), F.lit(weeks.hi).alias("last_week"),
+        F.lit(True).alias("opted_out"),
+    ).where("first_week <= last_week")
+    spells = registrations.where("birth_date IS NOT NULL AND start_date IS NOT NULL")
     covered = weeks_covered(spells, weeks, F.col("start_date"), F.col("end_date"),
                             start_lag_days=weeks.lookback_days)
-    per_week = covered.groupBy(*PATIENT_WEEK).agg(F.min(F.struct("birth_date", "sex")).alias("r"))
-    out = weeks.with_week_columns(per_week, "iso_year", "iso_week").select(
-        *PATIENT_WEEK, "iso_year", "iso_week",
-        F.col("r.birth_date").alias("birth_date"), F.col("r.sex").alias("sex"),
-        age_in_years(F.col("r.birth_date"), weeks.week_end()).alias("age"),
-    )
-    return out.where("age >= 0")
-
-
-def asthma_episode_weeks(episodes: DataFrame, weeks: WeekSet) -> DataFrame:
-    """(patient, week) with an asthma episode overlapping the week, and the least such start."""
-    asthma = episodes.where(
-        (folded(F.col("risk_group")) == ASTHMA_GROUP) & (F.col("start_date") <= F.col("end_date"))
-    ).select(*PATIENT, "start_date", "end_date")
-    overlapping = weeks_overlapped(asthma, weeks, F.col("start_date"), F.col("end_date"))
-    return overlapping.groupBy(*PATIENT_WEEK).agg(F.min("start_date").alias("first_start"))
+    people = covered.select(*SPAN, pack_person(F.col("birth_date"), F.col("sex")).alias("person"))
+    return people.unionByName(opted, allowMissingColumns=True)
 
 
-def prevalence(population: DataFrame, episodes: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Population rows with ``prevalent`` and ``incident`` flags.
+def episode_spans(episodes: DataFrame, weeks: WeekSet) -> DataFrame:
+    """Weeks that an asthma episode overlaps, with its start.
 
-    Prevalent: an asthma episode overlaps [week start, week end]. Incident: prevalent, and the
-    earliest overlapping episode started within [lookback start, week end]; episodes that ended
-    before the week are ignored, so a relapse counts as new.
+    A patient-week is prevalent when any episode overlaps it, and incident when the earliest of these
+    started within [lookback start, week end]. Episodes that ended before the week are ignored, so a
+    relapse counts as new.
     """
-    ep = asthma_episode_weeks(episodes, weeks)
-    joined = population.join(ep, PATIENT_WEEK, "left")
-    prevalent = F.col("first_start").isNotNull()
-    incident = prevalent & F.col("first_start").between(weeks.lookback_start(), weeks.week_end())
-    return joined.withColumn("prevalent", prevalent).withColumn("incident", incident).drop("first_start")
-
-
-def cohort(flags: DataFrame) -> DataFrame:
-    """Prevalent patient-weeks only."""
-    return flags.where(F.col("prevalent")).select(*PATIENT_WEEK, "iso_year", "iso_week")
+    asthma = episodes.where(
+        (folded(F.col("risk_group")) == ASTHMA_GROUP) & (F.col("start_date") <= F.col("end_date")))
+    overlapping = weeks_overlapped(asthma, weeks, F.col("start_date"), F.col("end_date"))
+    return overlapping.select(*SPAN, F.col("start_date").alias("episode_start"))
 
 
 def smoking_day_rank(smoking: DataFrame) -> DataFrame:
@@ -86,53 +58,22 @@ def smoking_day_rank(smoking: DataFrame) -> DataFrame:
     ).agg(F.min("rank").alias("day_rank"))
 
 
-def smoking_status_weeks(day_ranks: DataFrame, weeks: WeekSet) -> DataFrame:
-    """(patient, week, smoking_status) from the latest ranked day on or before the lookback start.
+def smoking_spans(smoking: DataFrame, weeks: WeekSet) -> DataFrame:
+    """Smoking status by the latest ranked day on or before the lookback start.
 
     A non-smoker day becomes ex-smoker when an earlier day ranked active or ex-smoker. Patients
-    with no ranked day by then get no row here (Unknown once joined to the population).
+    with no ranked day by then have no span and are of unknown status.
     """
-    history = Window.partitionBy(*PATIENT).orderBy("status_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    smoked_before = F.max(F.col("day_rank").isin(1, 3).cast("int")).over(history)
-    status = (
-        F.when(F.col("day_rank") == 1, SMOKING_LABELS[1])
-        .when(F.col("day_rank") == 3, SMOKING_LABELS[3])
-        .when(F.coalesce(smoked_before, F.lit(0)) == 1, SMOKING_LABELS[3])
-        .otherwise(SMOKING_LABELS[2])
-    )
-    states = day_ranks.withColumn("smoking_status", status)
-    dated = asof_weeks(states, weeks, PATIENT, "status_date", -weeks.lookback_days)
-    return dated.select(*PATIENT_WEEK, "smoking_status")
-
-
-def smoking_status(population: DataFrame, day_ranks: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Population rows with ``smoking_status``; Unknown without a ranked day by the lookback start."""
-    status = smoking_status_weeks(day_ranks, weeks)
-    return population.join(status, PATIENT_WEEK, "left").withColumn(
-        "smoking_status", F.coalesce("smoking_status", F.lit(UNKNOWN_SMOKING))
-    )
-
-
-def first_vaccination(vaccinations: DataFrame) -> DataFrame:
-    """Earliest recorded pneumococcal dose per patient; repeated doses change nothing."""
-    return vaccinations.where(F.col("vaccination_date").isNotNull()).groupBy(*PATIENT).agg(
-        F.min("vaccination_date").alias("first_dose")
-    )
-
-
-def vaccinated_weeks(vaccinations: DataFrame, weeks: WeekSet) -> DataFrame:
-    """(patient, week) from the week holding the first dose on: a dose on or before the week's end."""
-    first = first_vaccination(vaccinations)
-    # Week w's Sunday is day 7w + 6 from the base, so the dose counts from w = ceil((day - 6) / 7).
-    lo = ceil_div7(day_offset(F.col("first_dose"), weeks.base) - 6)
-    return explode_weeks(first, weeks, lo, F.lit(weeks.hi)).select(*PATIENT_WEEK)
+    history = Window.partitionBy(*PATIENT).orderBy("status_date").rowsBetween(Window.unboundedPreceding, -1)
+    smoked_before = F.coalesce(F.bool_or(F.col("day_rank").isin(1, 3)).over(history), F.lit(False))
+    status = F.when((F.col("day_rank") == 2) & smoked_before, 3).otherwise(F.col("day_rank"))
+    days = smoking_day_rank(smoking.repartition(*PATIENT)).withColumn("smoking", status)
+    return asof_weeks(days, weeks, PATIENT, "status_date", -weeks.lookback_days).select(*SPAN, "smoking")
 
 
-def vaccinated(population: DataFrame, vaccinations: DataFrame, weeks: WeekSet) -> DataFrame:
-    """Population rows with ``vaccinated``: a dose on or before the week's end."""
-    flagged = vaccinated_weeks(vaccinations, weeks).withColumn("vaccinated", F.lit(True))
-    return population.join(flagged, PATIENT_WEEK, "left").withColumn(
-        "vaccinated", F.coalesce(F.col("vaccinated"), F.lit(False))
-    )
+def vaccination_spans(vaccinations: DataFrame, weeks: WeekSet) -> DataFrame:
+    """All weeks from the one holding a dose on: a dose on or before the week's end."""
+    doses = vaccinations.where("vaccination_date IS NOT NULL")
+    # Week w's Sunday is day 7w + 6 from the base, so the dose counts from w = ceil((day - 6) / 7).
+    lo = ceil_div7(day_offset(F.col("vaccination_date"), weeks.base) - 6)
+    return week_span(doses, weeks, lo, F.lit(weeks.hi)).select(*SPAN, F.lit(True).alias("vaccinated"))

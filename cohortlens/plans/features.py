@@ -1,45 +1,40 @@
-"""Indicator-based weekly features of the asthma cohort, and the wide patient-week row.
+"""Spans of the indicator-based weekly features of the asthma cohort.
 
-Every feature reads the merged indicator table (one row per patient, day and category), restricted
-to the categories it needs, and produces rows keyed by (practice_id, patient_id, week_idx):
+Every function reads the merged indicator table (one row per patient, day and category), restricted
+to the categories it needs, for ``plans.patient_weeks`` to merge:
 
-* exacerbation anchors: coded attacks and prednisolone in [week start − 28 days, week end];
-* acute care links: admission or casualty visit within ±7 days of an anchor;
-* severity label: most severe linked care first;
-* inhaler ratio: reliever and preventer class-days in the week, both present;
-* management plan status: latest plan or no-plan code on or before the week's end;
-* recent review: a review in the twelve calendar months up to the week's end.
+* exacerbation anchors: coded attacks and prednisolone in [week start − 28 days, week end], with the
+  admissions and casualty visits within ±7 days of an anchor;
+* inhalers: reliever and preventer class-days of the week;
+* management plan: latest plan or no-plan code on or before the week's end;
+* reviews: the latest on or before the week's end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.calendar import day_offset
-from cohortlens.functions.codes import age_band
-from cohortlens.operators.temporal import WeekSet, asof_weeks, explode_weeks, weeks_of_day
+from cohortlens.functions.calendar import day_offset, floor_div7
+from cohortlens.operators.temporal import WeekSet, asof_weeks, expand_weeks, week_span, weeks_of_day
+from cohortlens.plans.cohort import SPAN
+from cohortlens.plans.patient_weeks import PATIENT, PATIENT_WEEK
 from cohortlens.spec import (
     ACUTE_CATEGORIES,
     ADMISSION,
     ANCHOR_CATEGORIES,
     CASUALTY,
+    DEFAULT_PARAMS,
     EXACERBATION,
-    NO_EXACERBATION,
     NO_PLAN,
     PLAN,
     PREDNISOLONE,
     PREVENTER,
     RELIEVERS,
     REVIEW,
-    SEVERITY_LABELS,
-    DEFAULT_PARAMS,
     StudyParams,
 )
 
-PATIENT = ["practice_id", "patient_id"]
-PATIENT_WEEK = ["practice_id", "patient_id", "week_idx"]
-
 
 def _of(indicators: DataFrame, categories) -> DataFrame:
     return indicators.where(F.col("category").isin(list(categories))).select(
@@ -50,153 +45,56 @@ def _of(indicators: DataFrame, categories) -> DataFrame:
 def anchor_links(indicators: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Each anchor (patient, date, category) with ``admission`` / ``casualty`` within ±7 days.
 
-    Acute-care days are widened to the 15 days they can link to and matched to anchors on
-    (patient, day): an equi-join, never a band join.
+    One window over each patient's days finds the linked care, so nothing is joined.
     """
-    anchors = _of(indicators, ANCHOR_CATEGORIES)
-    span = params.link_days
-    acute = _of(indicators, ACUTE_CATEGORIES).select(
-        *PATIENT,
-        F.explode(F.sequence(F.date_sub("indicator_date", span), F.date_add("indicator_date", span))).alias("day"),
-        (F.col("category") == ADMISSION).cast("int").alias("adm"),
-        (F.col("category") == CASUALTY).cast("int").alias("cas"),
-    ).groupBy(*PATIENT, "day").agg(F.max("adm").alias("adm"), F.max("cas").alias("cas"))
-    linked = anchors.join(
-        acute, (anchors.practice_id == acute.practice_id) & (anchors.patient_id == acute.patient_id)
-        & (anchors.indicator_date == acute.day), "left",
-    ).select(anchors.practice_id, anchors.patient_id, anchors.indicator_date, anchors.category,
-             F.coalesce(acute.adm, F.lit(0)).alias("adm"), F.coalesce(acute.cas, F.lit(0)).alias("cas"))
-    return linked
-
-
-def exacerbation_anchors(cohort: DataFrame, anchors: DataFrame, weeks: WeekSet,
-                         params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Cohort patient-weeks with each anchor dated in [week start − 28 days, week end].
+    near = Window.partitionBy(*PATIENT).orderBy(F.unix_date("indicator_date")).rangeBetween(
+        -params.link_days, params.link_days)
+    category = F.col("category")
+    return _of(indicators, (*ANCHOR_CATEGORIES, *ACUTE_CATEGORIES)).select(
+        "*", F.bool_or(category == ADMISSION).over(near).alias("admission"),
+        F.bool_or(category == CASUALTY).over(near).alias("casualty"),
+    ).where(category.isin(list(ANCHOR_CATEGORIES)))
 
-    ``anchors`` has (patient, indicator_date, category, ...) rows; one anchor lands in five weeks.
-    """
-    spread = weeks_of_day(anchors, weeks, F.col("indicator_date"), before=params.anchor_days, after=0)
-    return spread.join(cohort.select(*PATIENT_WEEK), PATIENT_WEEK, "left_semi")
 
+def anchor_spans(indicators: DataFrame, weeks: WeekSet, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """The weeks each anchor counts in (five, by default), with its kind and linked care."""
+    spans = weeks_of_day(anchor_links(indicators, params), weeks, F.col("indicator_date"),
+                         before=params.anchor_days, after=0)
+    return spans.select(*SPAN, (F.col("category") == PREDNISOLONE).alias("has_prednisolone"),
+                        (F.col("category") == EXACERBATION).alias("has_attack"), "admission", "casualty")
 
-def acute_care_links(anchored: DataFrame) -> DataFrame:
-    """Per cohort patient-week with anchors: which anchor kinds and which linked care occurred."""
-    return anchored.groupBy(*PATIENT_WEEK).agg(
-        F.max((F.col("category") == PREDNISOLONE).cast("int")).cast("boolean").alias("has_prednisolone"),
-        F.max((F.col("category") == EXACERBATION).cast("int")).cast("boolean").alias("has_attack"),
-        F.max("adm").cast("boolean").alias("admission"),
-        F.max("cas").cast("boolean").alias("casualty"),
-    )
-
-
-def severity_label() -> Column:
-    """First match: casualty, admission, prednisolone, coded attack; else None."""
-    emergency, admission, prednisolone, attack = SEVERITY_LABELS
-    return (
-        F.when(F.col("casualty"), emergency)
-        .when(F.col("admission"), admission)
-        .when(F.col("has_prednisolone"), prednisolone)
-        .when(F.col("has_attack"), attack)
-        .otherwise(NO_EXACERBATION)
-    )
-
-
-def exacerbation_severity(cohort: DataFrame, links: DataFrame) -> DataFrame:
-    """One label per cohort patient-week."""
-    return cohort.select(*PATIENT_WEEK, "iso_year", "iso_week").join(links, PATIENT_WEEK, "left").select(
-        *PATIENT_WEEK, "iso_year", "iso_week", severity_label().alias("label")
-    )
 
+def exacerbation_anchors(cohort: DataFrame, indicators: DataFrame, weeks: WeekSet,
+                         params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Cohort patient-weeks with each anchor dated in [week start − 28 days, week end]."""
+    spans = weeks_of_day(_of(indicators, ANCHOR_CATEGORIES), weeks, F.col("indicator_date"),
+                         before=params.anchor_days, after=0)
+    return expand_weeks(spans, weeks).join(cohort.select(*PATIENT_WEEK), PATIENT_WEEK, "left_semi")
 
-def inhaler_counts(indicators: DataFrame, weeks: WeekSet, window_weeks: int = 1) -> DataFrame:
-    """Per patient-week with both: reliever and preventer class-days, and their ratio.
 
-    Counts cover the ``window_weeks`` weeks that end with the patient-week.
-    """
+def inhaler_spans(indicators: DataFrame, weeks: WeekSet, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each reliever or preventer class-day, for the ``ratio_weeks`` weeks that count it."""
     rows = _of(indicators, (*RELIEVERS, PREVENTER))
-    idx = F.floor(day_offset(F.col("indicator_date"), weeks.base) / 7).cast("int")
-    in_week = explode_weeks(rows, weeks, idx, idx + (window_weeks - 1))
-    counts = in_week.groupBy(*PATIENT_WEEK).agg(
-        F.count_if(F.col("category").isin(list(RELIEVERS))).alias("relievers"),
-        F.count_if(F.col("category") == PREVENTER).alias("preventers"),
-    ).where((F.col("relievers") > 0) & (F.col("preventers") > 0))
-    ratio = F.round(F.col("relievers").cast("decimal(20,0)") / F.col("preventers").cast("decimal(20,0)"), 8)
-    return counts.select(*PATIENT_WEEK, F.col("relievers").cast("long"), F.col("preventers").cast("long"),
-                         ratio.cast("double").alias("ratio"))
+    week = floor_div7(day_offset(F.col("indicator_date"), weeks.base))
+    preventer = (F.col("category") == PREVENTER).cast("bigint")
+    return week_span(rows, weeks, week, week + (params.ratio_weeks - 1)).select(
+        *SPAN, (1 - preventer).alias("relievers"), preventer.alias("preventers"))
 
 
-def inhaler_ratio(cohort: DataFrame, counts: DataFrame) -> DataFrame:
-    """Inhaler counts of cohort patient-weeks; patients without both classes give no row."""
-    return cohort.select(*PATIENT_WEEK, "iso_year", "iso_week").join(counts, PATIENT_WEEK)
+def plan_spans(indicators: DataFrame, weeks: WeekSet) -> DataFrame:
+    """The weeks whose latest plan-status day this is; a plan code wins a same-day tie with no plan."""
+    days = _of(indicators, (PLAN, NO_PLAN)).repartition(*PATIENT).groupBy(*PATIENT, "indicator_date").agg(
+        F.bool_or(F.col("category") == PLAN).alias("has_plan"))
+    return asof_weeks(days, weeks, PATIENT, "indicator_date", 6).select(
+        *SPAN, F.col("indicator_date").alias("plan_date"), "has_plan")
 
 
-def plan_weeks(indicators: DataFrame, weeks: WeekSet) -> DataFrame:
-    """(patient, week, plan_date, plan_status) from the latest plan-status day up to the week's end.
+def review_spans(indicators: DataFrame, weeks: WeekSet) -> DataFrame:
+    """The weeks whose latest review this is.
 
-    A plan code wins a same-day tie with a no-plan code.
+    It counts for twelve calendar months: up to the same day a year later, or that month's last day
+    when the day does not exist.
     """
-    days = _of(indicators, (PLAN, NO_PLAN)).groupBy(*PATIENT, "indicator_date").agg(
-        F.max((F.col("category") == PLAN).cast("int")).alias("is_plan")
-    )
-    dated = asof_weeks(days, weeks, PATIENT, "indicator_date", 6)
-    return dated.select(
-        *PATIENT_WEEK, F.col("indicator_date").alias("plan_date"),
-        F.when(F.col("is_plan") == 1, "Given").otherwise("Declined").alias("plan_status"),
-    )
-
-
-def management_plan(cohort: DataFrame, plans: DataFrame) -> DataFrame:
-    return cohort.select(*PATIENT_WEEK, "iso_year", "iso_week").join(plans, PATIENT_WEEK)
-
-
-def review_weeks(indicators: DataFrame, weeks: WeekSet, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """(patient, week, reviewed): the latest review up to the week's end lies within 12 months.
-
-    "Twelve months before" is calendar arithmetic: the same day a year earlier, or that month's
-    last day when the day does not exist.
-    """
-    days = _of(indicators, (REVIEW,)).select(*PATIENT, "indicator_date").distinct()
-    dated = asof_weeks(days, weeks, PATIENT, "indicator_date", 6)
-    since = F.add_months(weeks.week_end(), -params.review_months)
-    return dated.select(*PATIENT_WEEK, (F.col("indicator_date") >= since).alias("reviewed"))
-
-
-def recent_review(cohort: DataFrame, reviews: DataFrame) -> DataFrame:
-    return cohort.select(*PATIENT_WEEK, "iso_year", "iso_week").join(reviews, PATIENT_WEEK, "left").select(
-        *PATIENT_WEEK, "iso_year", "iso_week", F.coalesce("reviewed", F.lit(False)).alias("reviewed")
-    )
-
-
-FEATURE_COLUMNS = [
-    "practice_id", "patient_id", "iso_year", "iso_week", "sex", "age", "age_band", "prevalent",
-    "incident", "label", "relievers", "preventers", "ratio", "smoking_status", "plan_status",
-    "reviewed", "vaccinated",
-]
-
-
-def patient_week(base: DataFrame, links: DataFrame, counts: DataFrame, plans: DataFrame,
-                 reviews: DataFrame) -> DataFrame:
-    """One wide row per registered patient-week; cohort features are NULL outside the cohort.
-
-    ``base`` is the population with prevalence, smoking and vaccination flags. All joins are on
-    (patient, week_idx), never on the patient id alone.
-    """
-    wide = (
-        base.join(links, PATIENT_WEEK, "left")
-        .join(counts, PATIENT_WEEK, "left")
-        .join(plans.select(*PATIENT_WEEK, "plan_status"), PATIENT_WEEK, "left")
-        .join(reviews, PATIENT_WEEK, "left")
-    )
-    in_cohort = F.col("prevalent")
-    return wide.select(
-        *PATIENT_WEEK, "iso_year", "iso_week", "sex", "age", age_band(F.col("age")).alias("age_band"),
-        "prevalent", "incident",
-        F.when(in_cohort, severity_label()).alias("label"),
-        F.when(in_cohort, F.col("relievers")).alias("relievers"),
-        F.when(in_cohort, F.col("preventers")).alias("preventers"),
-        F.when(in_cohort, F.col("ratio")).alias("ratio"),
-        "smoking_status",
-        F.when(in_cohort, F.col("plan_status")).alias("plan_status"),
-        F.when(in_cohort, F.coalesce("reviewed", F.lit(False))).alias("reviewed"),
-        "vaccinated",
-    )
+    days = _of(indicators, (REVIEW,)).select(*PATIENT, "indicator_date")
+    return asof_weeks(days, weeks, PATIENT, "indicator_date", 6).select(
+        *SPAN, F.col("indicator_date").alias("review_date"))

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.plans import aggregate, cohort, codelists, features, indicators, weeks
+from cohortlens.plans.patient_weeks import patient_weeks
 from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import Tables
 from cohortlens.spec import DEFAULT_PARAMS, StudyParams
 
+# What patient-weeks can be told about, besides registrations.
+SPAN_SOURCES = ("episodes", "smoking", "vaccinations", "anchors", "inhalers", "plans", "reviews")
+
 
 class Study:
     """Derived tables of one data folder for a chosen set of weeks."""
@@ -52,9 +56,9 @@ class Study:
     # ------------------------------------------------------------------ code lists
     @cached_property
     def clinical_codes(self) -> DataFrame:
-        """Matching table of the clinical list; shares the list's concept closure."""
-        return cut_lineage(self.clinical_list.select(
-            "concept_id", "condition_id", F.col("condition_name").alias("category")), "clinical-codes")
+        """Matching table of the stored clinical list."""
+        return self.clinical_list.select(
+            "concept_id", "condition_id", F.col("condition_name").alias("category"))
 
     @cached_property
     def drug_codes(self) -> DataFrame:
@@ -88,79 +92,61 @@ class Study:
         # Materialised once: every weekly feature reads it, as the stored indicator table would be.
         return cut_lineage(indicators.merge_indicators(self.feeds, self.catalog))
 
-    # ------------------------------------------------------------------ cohort
-    @cached_property
-    def population(self) -> DataFrame:
-        return cohort.registered_population(self.t.registrations, self.weeks)
-
-    @cached_property
-    def flags(self) -> DataFrame:
-        """Population with prevalence, incidence, smoking status and vaccination.
-
-        Materialised once: the cohort, the anchors, the inhaler ratios and the wide patient-week
-        row all start from it, so it is written once instead of being recomputed by each.
-        """
-        w = self.weeks
-        base = cohort.prevalence(self.population, self.t.risk_episodes, w)
-        base = cohort.smoking_status(base, self.day_ranks, w)
-        return cut_lineage(cohort.vaccinated(base, self.t.vaccinations, w), "patient-weeks")
-
-    @cached_property
-    def day_ranks(self) -> DataFrame:
-        return cohort.smoking_day_rank(self.t.smoking_events)
-
-    @cached_property
-    def cohort(self) -> DataFrame:
-        return cohort.cohort(self.flags)
-
-    # ------------------------------------------------------------------ features
-    def _recent(self, days_before: int, days_after: int) -> DataFrame:
+    # ------------------------------------------------------------------ patient-weeks
+    def _recent(self, days_before: int, days_after: int = 0) -> DataFrame:
         """Indicators dated where the selected weeks can see them; pruned before any shuffle."""
         w = self.weeks
         lo = F.date_sub(F.lit(w.base), days_before - 7 * w.lo)
         hi = F.date_add(F.lit(w.base), 7 * w.hi + 6 + days_after)
         return self.indicators.where(F.col("indicator_date").between(lo, hi))
 
-    @cached_property
-    def anchors(self) -> DataFrame:
+    def _anchor_indicators(self) -> DataFrame:
         p = self.params
-        return features.anchor_links(self._recent(p.anchor_days + p.link_days, p.link_days), p)
-
-    @cached_property
-    def anchored(self) -> DataFrame:
-        return features.exacerbation_anchors(self.cohort, self.anchors, self.weeks, self.params)
+        return self._recent(p.anchor_days + p.link_days, p.link_days)
+
+    def _spans(self, source: str) -> DataFrame:
+        t, w, p = self.t, self.weeks, self.params
+        if source == "registrations":
+            return cohort.registration_spans(t.registrations, w)
+        if source == "episodes":
+            return cohort.episode_spans(t.risk_episodes, w)
+        if source == "smoking":
+            return cohort.smoking_spans(t.smoking_events, w)
+        if source == "vaccinations":
+            return cohort.vaccination_spans(t.vaccinations, w)
+        if source == "anchors":
+            return features.anchor_spans(self._anchor_indicators(), w, p)
+        if source == "inhalers":
+            return features.inhaler_spans(self._recent(7 * (p.ratio_weeks - 1)), w, p)
+        if source == "plans":
+            up_to = F.date_add(F.lit(w.base), 7 * w.hi + 6)
+            return features.plan_spans(self.indicators.where(F.col("indicator_date") <= up_to), w)
+        if source == "reviews":
+            return features.review_spans(self._recent(31 * p.review_months), w)
+        raise ValueError(f"no spans named {source}")
+
+    def patient_weeks(self, *sources: str) -> DataFrame:
+        """Registered patient-weeks with the features that the named ``SPAN_SOURCES`` give."""
+        return patient_weeks([self._spans(s) for s in ("registrations", *sources)], self.weeks, self.params)
+
+    def cohort_weeks(self, *sources: str) -> DataFrame:
+        """The asthma cohort's patient-weeks with the features of the named sources."""
+        return self.patient_weeks("episodes", *sources).where("prevalent")
 
     @cached_property
-    def links(self) -> DataFrame:
-        return features.acute_care_links(self.anchored)
-
-    @cached_property
-    def inhaler_counts(self) -> DataFrame:
-        return features.inhaler_counts(self._recent(7 * (self.params.ratio_weeks - 1), 0), self.weeks,
-                                       self.params.ratio_weeks)
+    def anchors(self) -> DataFrame:
+        return features.exacerbation_anchors(self.cohort_weeks(), self._anchor_indicators(), self.weeks,
+                                             self.params)
 
     @cached_property
     def ratios(self) -> DataFrame:
-        return features.inhaler_ratio(self.cohort, self.inhaler_counts)
-
-    @cached_property
-    def plans(self) -> DataFrame:
-        w = self.weeks
-        up_to = self.indicators.where(F.col("indicator_date") <= F.date_add(F.lit(w.base), 7 * w.hi + 6))
-        return features.plan_weeks(up_to, w)
-
-    @cached_property
-    def reviews(self) -> DataFrame:
-        w = self.weeks
-        up_to = self.indicators.where(F.col("indicator_date") <= F.date_add(F.lit(w.base), 7 * w.hi + 6))
-        return features.review_weeks(up_to, w, self.params)
+        return self.cohort_weeks("inhalers").where("ratio IS NOT NULL")
 
     @cached_property
     def patient_week(self) -> DataFrame:
-        return features.patient_week(self.flags, self.links, self.inhaler_counts, self.plans,
-                                     self.reviews)
+        return self.patient_weeks(*SPAN_SOURCES)
 
     @cached_property
     def practice_week(self) -> DataFrame:
         # Materialised once (practices x weeks rows): the rate and ratio jobs read it many times.
-        return cut_lineage(aggregate.practice_week_counts(self.patient_week, self.ratios, self.weeks))
+        return cut_lineage(aggregate.practice_week_counts(self.patient_week, self.weeks))

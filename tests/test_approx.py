@@ -49,9 +49,9 @@ def _within_rank(values, answer, q):
 
 def test_cohort_age_quantiles_within_rank_tolerance(spark, tiny):
     s = Study(spark, tiny)
-    got = {(r.iso_year, r.iso_week): r for r in approx.approx_cohort_age_quantiles(s.flags).collect()}
+    got = {(r.iso_year, r.iso_week): r for r in approx.approx_cohort_age_quantiles(s.cohort_weeks()).collect()}
     ages = {}
-    for r in s.flags.where("prevalent").select("iso_year", "iso_week", "age").collect():
+    for r in s.cohort_weeks().select("iso_year", "iso_week", "age").collect():
         ages.setdefault((r.iso_year, r.iso_week), []).append(r.age)
     assert set(got) == set(ages)
     for key, values in ages.items():

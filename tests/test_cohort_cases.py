@@ -4,17 +4,35 @@ import datetime as dt
 
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.plans import cohort, features, indicators
+from cohortlens.plans.patient_weeks import patient_weeks
 from cohortlens.plans.weeks import source_catalog
+from cohortlens.spec import StudyParams
 
 D = dt.date
 WEEK = WeekSet.between(202101, 202101)
 REG = "practice_id string, patient_id long, birth_date date, sex string, start_date date, end_date date, opted_out boolean"
+EPISODE = "practice_id string, patient_id long, risk_group string, start_date date, end_date date"
 IND = "practice_id string, patient_id long, indicator_date date, category string"
 
 
+def _registered(spark, rows, weeks=WEEK):
+    return cohort.registration_spans(spark.createDataFrame(rows, REG), weeks)
+
+
+def _patients(spark, ids, birth=D(1980, 1, 1)):
+    """Registrations of patients that are at practice P all the time."""
+    return _registered(spark, [("P", i, birth, "M", D(2000, 1, 1), None, False) for i in ids])
+
+
+def _asthma(spark, ids):
+    """Asthma episodes that never end."""
+    return cohort.episode_spans(spark.createDataFrame(
+        [("P", i, "Asthma", D(2010, 1, 1), D(9999, 12, 31)) for i in ids], EPISODE), WEEK)
+
+
 def _pop(spark, rows, weeks=WEEK):
     return {(r.practice_id, r.patient_id): r
-            for r in cohort.registered_population(spark.createDataFrame(rows, REG), weeks).collect()}
+            for r in patient_weeks([_registered(spark, rows, weeks)], weeks).collect()}
 
 
 def test_registration_must_cover_lookback_start(spark):
@@ -40,14 +58,12 @@ def test_age_at_week_end_and_opt_out(spark):
 
 def test_leap_day_birthday_counts_from_first_of_march(spark):
     feb = WeekSet.between(202108, 202109)
-    rows = cohort.registered_population(
-        spark.createDataFrame([("P", 1, D(2000, 2, 29), "F", D(2000, 3, 1), None, False)], REG), feb).collect()
+    rows = patient_weeks(
+        [_registered(spark, [("P", 1, D(2000, 2, 29), "F", D(2000, 3, 1), None, False)], feb)], feb).collect()
     assert sorted((r.iso_week, r.age) for r in rows) == [(8, 20), (9, 21)]
 
 
 def test_prevalence_and_incidence_cases(spark):
-    pop = cohort.registered_population(spark.createDataFrame(
-        [("P", i, D(1980, 1, 1), "M", D(2000, 1, 1), None, False) for i in range(1, 8)], REG), WEEK)
     episodes = spark.createDataFrame([
         ("P", 1, "Asthma", D(2019, 1, 1), D(2021, 1, 4)),
         ("P", 2, "Asthma", D(2019, 1, 1), D(2021, 1, 3)),
@@ -57,15 +73,14 @@ def test_prevalence_and_incidence_cases(spark):
         ("P", 5, "Asthma", D(2020, 12, 1), D(9999, 12, 31)),
         ("P", 6, "Asthma", D(2021, 1, 8), D(2021, 1, 5)),
         ("P", 7, "COPD", D(2020, 12, 1), D(9999, 12, 31)),
-    ], "practice_id string, patient_id long, risk_group string, start_date date, end_date date")
-    got = {r.patient_id: (r.prevalent, r.incident) for r in cohort.prevalence(pop, episodes, WEEK).collect()}
+    ], EPISODE)
+    spans = [_patients(spark, range(1, 8)), cohort.episode_spans(episodes, WEEK)]
+    got = {r.patient_id: (r.prevalent, r.incident) for r in patient_weeks(spans, WEEK).collect()}
     assert got == {1: (True, False), 2: (False, False), 3: (True, True), 4: (True, False),
                    5: (True, True), 6: (False, False), 7: (False, False)}
 
 
 def test_smoking_status_cases(spark):
-    pop = cohort.registered_population(spark.createDataFrame(
-        [("P", i, D(1980, 1, 1), "M", D(2000, 1, 1), None, False) for i in range(1, 6)], REG), WEEK)
     # Free-text statuses made up for the test, in the mixed case and spacing extracts carry.
     smoking = spark.createDataFrame([
         ("P", 1, D(2018, 5, 1), "ActiveSmoker"), ("P", 1, D(2019, 5, 1), "non-smoker "),
@@ -74,25 +89,19 @@ def test_smoking_status_cases(spark):
         ("P", 4, D(2020, 10, 13), "ActiveSmoker"),
         ("P", 5, D(2020, 1, 1), "Active smoker"), ("P", 5, D(2020, 2, 1), None),
     ], "practice_id string, patient_id long, status_date date, status string")
-    ranks = cohort.smoking_day_rank(smoking)
-    got = {r.patient_id: r.smoking_status for r in cohort.smoking_status(pop, ranks, WEEK).collect()}
+    spans = [_patients(spark, range(1, 6)), cohort.smoking_spans(smoking, WEEK)]
+    got = {r.patient_id: r.smoking_status for r in patient_weeks(spans, WEEK).collect()}
     assert got == {1: "Ex-Smoker", 2: "ActiveSmoker", 3: "Non-smoker", 4: "Unknown", 5: "Unknown"}
 
 
 def test_vaccination_on_or_before_week_end(spark):
-    pop = cohort.registered_population(spark.createDataFrame(
-        [("P", i, D(1950, 1, 1), "M", D(2000, 1, 1), None, False) for i in (1, 2, 3)], REG), WEEK)
     vacc = spark.createDataFrame([("P", 1, D(2021, 1, 10)), ("P", 2, D(2021, 1, 11)), ("P", 2, D(2021, 1, 11)),
                                   ("P", 3, None)], "practice_id string, patient_id long, vaccination_date date")
-    got = {r.patient_id: r.vaccinated for r in cohort.vaccinated(pop, vacc, WEEK).collect()}
+    spans = [_patients(spark, (1, 2, 3), birth=D(1950, 1, 1)), cohort.vaccination_spans(vacc, WEEK)]
+    got = {r.patient_id: r.vaccinated for r in patient_weeks(spans, WEEK).collect()}
     assert got == {1: True, 2: False, 3: False}
 
 
-def _cohort(spark, ids):
-    return spark.createDataFrame([("P", i, 0, 2021, 1) for i in ids],
-                                 "practice_id string, patient_id long, week_idx int, iso_year int, iso_week int")
-
-
 def test_plan_review_and_ratio_cases(spark):
     ind = spark.createDataFrame([
         ("P", 1, D(2020, 6, 1), "AsthmaManagementPlan"), ("P", 1, D(2020, 6, 1), "AsthmaManagementNoPlan"),
@@ -102,14 +111,11 @@ def test_plan_review_and_ratio_cases(spark):
         ("P", 1, D(2021, 1, 6), "CorticosteroidsInhaled"),
         ("P", 2, D(2021, 1, 5), "Antimuscarinics"),
     ], IND)
-    coh = _cohort(spark, [1, 2])
-    plans = {r.patient_id: r.plan_status for r in features.management_plan(coh, features.plan_weeks(ind, WEEK)).collect()}
-    assert plans == {1: "Given", 2: "Declined"}
-    reviewed = {r.patient_id: r.reviewed for r in features.recent_review(coh, features.review_weeks(ind, WEEK)).collect()}
-    assert reviewed == {1: True, 2: False}
-    got = {r.patient_id: (r.relievers, r.preventers, r.ratio)
-           for r in features.inhaler_ratio(coh, features.inhaler_counts(ind, WEEK)).collect()}
-    assert got == {1: (2, 1, 2.0)}
+    rows = patient_weeks([_patients(spark, (1, 2, 3)), _asthma(spark, (1, 2)), features.plan_spans(ind, WEEK),
+                          features.review_spans(ind, WEEK), features.inhaler_spans(ind, WEEK)], WEEK).collect()
+    got = {r.patient_id: (r.plan_status, r.reviewed, r.relievers, r.preventers, r.ratio) for r in rows}
+    assert got == {1: ("Given", True, 2, 1, 2.0), 2: ("Declined", False, None, None, None),
+                   3: (None, None, None, None, None)}
 
 
 def test_exacerbation_anchor_window_and_severity(spark):
@@ -122,11 +128,12 @@ def test_exacerbation_anchor_window_and_severity(spark):
         ("P", 5, D(2021, 1, 12), "SeenInHospitalCasualty"),
         ("P", 6, D(2021, 1, 6), "HospitalAdmission"),
     ], IND)
-    coh = _cohort(spark, range(1, 7))
-    anchored = features.exacerbation_anchors(coh, features.anchor_links(ind), WEEK)
-    assert {r.patient_id for r in anchored.collect()} == {1, 3, 4, 5}
-    labels = {r.patient_id: r.label
-              for r in features.exacerbation_severity(coh, features.acute_care_links(anchored)).collect()}
+    rows = patient_weeks([_patients(spark, range(1, 7)), _asthma(spark, range(1, 7)),
+                          features.anchor_spans(ind, WEEK)], WEEK)
+    anchors = features.exacerbation_anchors(rows, ind, WEEK)
+    assert {r.patient_id for r in anchors.collect()} == {1, 3, 4, 5}
+    assert {r.patient_id for r in rows.where("anchored").collect()} == {1, 3, 4, 5}
+    labels = {r.patient_id: r.label for r in rows.collect()}
     assert labels == {1: "Prednisolone", 2: "None", 3: "HospitalAdmission", 4: "Prednisolone",
                       5: "EmergencyDeptAttendance", 6: "None"}
 
@@ -203,6 +210,13 @@ def test_ratio_window_of_several_weeks(spark):
     weeks = WeekSet.between(202101, 202103)
     ind = spark.createDataFrame([("P", 1, D(2021, 1, 5), features.PREVENTER), ("P", 1, D(2021, 1, 12), features.RELIEVERS[0]),
                                  ("P", 1, D(2021, 1, 13), features.RELIEVERS[0])], IND)
-    assert features.inhaler_counts(ind, weeks).count() == 0
-    two = features.inhaler_counts(ind, weeks, window_weeks=2).collect()
-    assert [(r.relievers, r.preventers, r.ratio) for r in two] == [(2, 1, 2.0)]
+    people = [_registered(spark, [("P", 1, D(1980, 1, 1), "M", D(2000, 1, 1), None, False)], weeks),
+              cohort.episode_spans(spark.createDataFrame(
+                  [("P", 1, "Asthma", D(2010, 1, 1), D(9999, 12, 31))], EPISODE), weeks)]
+
+    def ratios(params):
+        rows = patient_weeks([*people, features.inhaler_spans(ind, weeks, params)], weeks).where("ratio IS NOT NULL")
+        return [(r.iso_week, r.relievers, r.preventers, r.ratio) for r in rows.collect()]
+
+    assert ratios(StudyParams()) == []
+    assert ratios(StudyParams(ratio_weeks=2)) == [(2, 2, 1, 2.0)]
