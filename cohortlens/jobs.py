@@ -273,6 +273,18 @@ def weekly_prevalence_vs_network(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.prevalence_vs_network(Study(spark, folder).practice_week)
 
 
+def rolling_prevalence_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirteen-week moving prevalence of each practice against the rest of the network."""
+    return aggregate.rolling_prevalence(Study(spark, folder).practice_week)
+
+
+def practice_week_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported practice-weeks without an aggregate, and why."""
+    s = Study(spark, folder)
+    return audits.practice_week_completeness(s.t.practice_usage, s.patient_weeks(), s.params.first_year_week,
+                                             s.latest_year_week)
+
+
 def weekly_aggregate_backfill(spark: SparkSession, folder: str) -> DataFrame:
     out = refresh.weekly_aggregate_backfill(spark, folder, scratch_path(spark, "backfill"))
     return out.select(*aggregate.PRACTICE_WEEK_COLUMNS)

@@ -8,7 +8,7 @@ others. The network and leave-one-out spreads come from exact per-practice momen
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import exact_quotient
@@ -104,3 +104,30 @@ def prevalence_vs_network(practice_week: DataFrame) -> DataFrame:
         rest_prev.alias("rest_prevalent"), rest_pop.alias("rest_population"),
         exact_quotient(rest_prev, rest_pop, 8).alias("rest_rate"),
     )
+
+
+def rolling_prevalence(practice_week: DataFrame, weeks_back: int = 12) -> DataFrame:
+    """Each practice's prevalence over a week and the ``weeks_back`` before it, against all others'.
+
+    Sums run over calendar weeks, so a missing week is not replaced by an older one. The network's sums
+    come from one total per week, each of which counts in the windows that hold it.
+    """
+    pw = practice_week.select("practice_id", "week_idx", *WEEK, F.col("AsthmaPrevalence").alias("cases"),
+                              F.col("TotalDenominator").alias("people"))
+    totals = pw.groupBy("week_idx").agg(F.sum("cases").alias("cases"), F.sum("people").alias("people"))
+    network = totals.select(
+        F.explode(F.sequence("week_idx", F.col("week_idx") + weeks_back)).alias("week_idx"), "cases", "people",
+    ).groupBy("week_idx").agg(F.sum("cases").alias("all_cases"), F.sum("people").alias("all_people"))
+    window = Window.partitionBy("practice_id").orderBy("week_idx").rangeBetween(-weeks_back, 0)
+    own = pw.select(
+        "practice_id", "week_idx", *WEEK, F.count(F.lit(1)).over(window).alias("weeks"),
+        F.sum("cases").over(window).alias("prevalent"), F.sum("people").over(window).alias("population"))
+    return own.join(network, "week_idx").withColumns({
+        "rest_prevalent": F.col("all_cases") - F.col("prevalent"),
+        "rest_population": F.col("all_people") - F.col("population"),
+    }).select(
+        "practice_id", *WEEK, "weeks", "prevalent", "population",
+        exact_quotient(F.col("prevalent"), F.col("population"), 8).alias("rate"),
+        "rest_prevalent", "rest_population",
+        exact_quotient(F.col("rest_prevalent"), F.col("rest_population"), 8).alias("rest_rate"),
+    )

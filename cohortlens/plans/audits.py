@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.calendar import iso_week, iso_year, week_start
+from cohortlens.functions.calendar import iso_monday, iso_week, iso_year, week_start
 from cohortlens.plans.indicators import INDICATOR_KEY, drug_code_present, feed_rank, with_source_info
 from cohortlens.plans.weeks import practice_sources
 from cohortlens.sources.store import constraint_violations
@@ -143,3 +143,24 @@ def patient_indicator_timeline(indicators: DataFrame) -> DataFrame:
         "*", F.datediff("indicator_date", "previous_date").alias("gap_days"),
         F.row_number().over(w).cast("int").alias("sequence"),
     )
+
+
+def practice_week_completeness(usage: DataFrame, patient_weeks: DataFrame, first_year_week: int,
+                               latest_year_week: int | None) -> DataFrame:
+    """Practice-weeks of the usage table in which no patient is aggregated, and the first reason why.
+
+    ``part_week`` tells whether every usage row of the practice-week is a part week. That alone never
+    explains a missing row, as part weeks are aggregated too.
+    """
+    key = ["practice_id", "iso_year", "iso_week"]
+    reported = usage.groupBy(*key).agg(
+        F.bool_and(F.coalesce("is_part_week", F.lit(False))).alias("part_week"))
+    missing = reported.join(patient_weeks.select(*key).distinct(), key, "left_anti")
+    monday = iso_monday(F.col("iso_year"), F.col("iso_week"))
+    exists = (iso_year(monday) == F.col("iso_year")) & (iso_week(monday) == F.col("iso_week"))
+    year_week = F.col("iso_year") * 100 + F.col("iso_week")
+    reason = (F.when(~exists, "no_such_week")
+              .when(year_week < first_year_week, "before_start")
+              .when(year_week > (latest_year_week or 0), "after_watermark")
+              .otherwise("no_patients"))
+    return missing.select(*key, reason.alias("reason"), "part_week")

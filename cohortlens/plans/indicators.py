@@ -10,15 +10,15 @@ Five feeds produce rows of (source, practice, patient, day, category):
 
 Prescriptions are scanned once: each issue is exploded into its candidate (coding system, code)
 keys and matched to one combined drug list in a single broadcast join. Each feed keeps one row per
-source and key with the least age. ``merge_indicators`` then keeps one row per key: the earliest
-source wins, then the earliest feed, and the age and source are the winner's.
+source and key with the least age. ``merge_indicators`` keeps one row per key of all feeds: the
+earliest source wins, then the earliest feed, and the age and source are the winner's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.codes import local_code_key, product_code_key
@@ -45,6 +45,8 @@ FEED_COLUMNS = ["source", "feed", "practice_id", "patient_id", "indicator_date",
                 "age", "extract_date"]
 INDICATOR_COLUMNS = ["practice_id", "patient_id", "indicator_date", "age", "category", "kind",
                      "source", "source_type", "load_week"]
+# Above any age a record can carry.
+AGE_RANGE = 1000
 INDICATOR_KEY = ["practice_id", "patient_id", "indicator_date", "category"]
 
 
@@ -183,6 +185,12 @@ def drug_feeds(rx: DataFrame, usage: DataFrame, codes: DataFrame,
     return _day_rows(drug_matches(rx, usage, codes, params))
 
 
+def all_matches(events: DataFrame, rx: DataFrame, usage: DataFrame, clinical: DataFrame,
+                drugs: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Matched records of all five feeds, not yet reduced to days."""
+    return event_matches(events, usage, clinical, params).unionByName(drug_matches(rx, usage, drugs, params))
+
+
 def all_feeds(events: DataFrame, rx: DataFrame, usage: DataFrame, clinical: DataFrame,
               drugs: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Rows of all five feeds, each with its source, before merging."""
@@ -205,22 +213,25 @@ def with_source_info(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
     return scan_extracts(feeds, catalog)
 
 
-def merge_indicators(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per (patient, day, category); the earliest source, then feed, wins.
+def merge_indicators(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per (patient, day, category); the earliest source, then feed, then least age wins.
 
-    The winner is ``min(struct(source order, feed rank, age, ...))``, an algebraic aggregate that
-    Spark combines map-side before the shuffle, so a hot practice or a hot day never lands in one
-    task as raw rows.
+    ``matches`` may hold feeds or the matched records themselves. Source, feed and age are packed into
+    one number, whose minimum Spark finds by hashing and combines before the only shuffle, so a hot
+    practice or a hot day never lands in one task as raw rows.
     """
-    ranked = with_source_info(feeds, catalog).withColumn("feed_rank", feed_rank())
-    best = ranked.groupBy(*INDICATOR_KEY).agg(
-        F.min(F.struct("source_order", "feed_rank", "age", "source", "source_type", "load_week",
-                       "feed")).alias("w")
-    )
-    return best.select(
-        "practice_id", "patient_id", "indicator_date", F.col("w.age").alias("age"), "category",
-        F.when(F.col("w.feed") == "event_indicators", FEED_KIND["event_indicators"])
+    ranks = catalog.withColumn("source_rank", F.row_number().over(Window.orderBy("source_order")))
+    ranked = matches.join(F.broadcast(ranks.select("source", "source_rank")), "source").select(
+        *INDICATOR_KEY,
+        ((F.col("source_rank") * len(FEEDS) + feed_rank()) * AGE_RANGE + F.col("age")).cast("bigint").alias("claim"))
+    best = ranked.groupBy(*INDICATOR_KEY).agg(F.min("claim").alias("claim")).withColumn(
+        "feed_claim", F.floor(F.col("claim") / AGE_RANGE))
+    from_events = F.pmod("feed_claim", F.lit(len(FEEDS))) == FEEDS.index("event_indicators")
+    won = best.withColumn("source_rank", F.floor(F.col("feed_claim") / len(FEEDS)).cast("int"))
+    return won.join(F.broadcast(ranks), "source_rank").select(
+        "practice_id", "patient_id", "indicator_date",
+        F.pmod("claim", F.lit(AGE_RANGE)).cast("int").alias("age"), "category",
+        F.when(from_events, FEED_KIND["event_indicators"])
         .otherwise(FEED_KIND["inhaler_indicators_local"]).alias("kind"),
-        F.col("w.source").alias("source"), F.col("w.source_type").alias("source_type"),
-        F.col("w.load_week").alias("load_week"),
+        "source", "source_type", "load_week",
     )

@@ -103,12 +103,12 @@ def resume_indicator_load(spark: SparkSession, folder: str, root: str,
         pairs = [(r["source"], r["feed"]) for r in todo]
         event_sources = sorted({src for src, feed in pairs if feed == "event_indicators"})
         drug_sources = sorted({src for src, feed in pairs if feed != "event_indicators"})
-        feeds = indicators.all_feeds(
+        matches = indicators.all_matches(
             s.t.clinical_events.where(F.col("source").isin(event_sources)),
             s.t.prescriptions.where(F.col("source").isin(drug_sources)),
             s.t.practice_usage, s.clinical_codes, s.drug_codes, params,
         ).where(_pending_feed_filter(pairs))
-        merged = indicators.merge_indicators(feeds, s.catalog).withColumn(
+        merged = indicators.merge_indicators(matches, s.catalog).withColumn(
             "indicator_month", (F.year("indicator_date") * 100 + F.month("indicator_date")).cast("int")
         )
         store.append_new_rows(_path(root, "indicators"), merged, indicators.INDICATOR_KEY,

@@ -90,7 +90,10 @@ class Study:
         if self._stored_indicators is not None:
             return self._stored_indicators
         # Materialised once: every weekly feature reads it, as the stored indicator table would be.
-        return cut_lineage(indicators.merge_indicators(self.feeds, self.catalog))
+        t = self.t
+        matches = indicators.all_matches(t.clinical_events, t.prescriptions, t.practice_usage,
+                                         self.clinical_codes, self.drug_codes, self.params)
+        return cut_lineage(indicators.merge_indicators(matches, self.catalog))
 
     # ------------------------------------------------------------------ patient-weeks
     def _recent(self, days_before: int, days_after: int = 0) -> DataFrame:

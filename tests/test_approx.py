@@ -39,6 +39,23 @@ def test_synthetic_large_group_within_five_percent(spark):
     assert abs(n - 50_000) <= 0.05 * 50_000
 
 
+def test_many_small_groups_are_all_counted_exactly(spark):
+    df = spark.range(0, 2_000_000).select(
+        (F.col("id") % 20_000).cast("string").alias("practice_id"), F.col("id").alias("patient_id"),
+        F.lit("2021-01-04").cast("date").alias("event_date"))
+    counts = approx.approx_weekly_distinct_patients(df).groupBy("approx_patients").count().collect()
+    assert [(r.approx_patients, r["count"]) for r in counts] == [(100.0, 20_000)]
+
+
+def test_ratio_quantiles_within_rank_tolerance(spark):
+    ratios = [i % 97 / 8 for i in range(5_000)]
+    df = spark.createDataFrame([(2021, 1, r) for r in ratios] + [(2021, 2, 0.5)],
+                               "iso_year int, iso_week int, ratio double")
+    got = {r.iso_week: r for r in approx.approx_network_ratio_quantiles(df).collect()}
+    assert (got[1].n, got[2].n, got[2].ratio_p50, got[2].ratio_p90) == (5_000, 1, 0.5, 0.5)
+    assert _within_rank(ratios, got[1].ratio_p50, 0.5) and _within_rank(ratios, got[1].ratio_p90, 0.9)
+
+
 def _within_rank(values, answer, q):
     values = sorted(values)
     n = len(values)
