@@ -8,7 +8,8 @@ location neither loses nor repeats rows:
   (earliest source, then feed, then least age) as ``min(struct(...))``; a row of an earlier source
   that arrives late simply replaces the stored winner.
 * ``stream_weekly_counts``: one streaming aggregation per (practice, ISO week, category, patient)
-  keeps that patient's indicator days of the week (at most seven); late rows update their week.
+  keeps that patient's indicator days of the week (at most seven). Each micro-batch then emits the
+  new totals of the weeks it touched, so late rows produce an updated week row.
 
 Each micro-batch's updated keys are written by ``foreachBatch`` into a changelog partitioned by
 batch id; rewriting a replayed batch overwrites its own partition only, so the sink is idempotent.
@@ -23,11 +24,19 @@ from pyspark.sql import functions as F
 from cohortlens.functions.calendar import iso_week, iso_year
 from cohortlens.plans import indicators
 from cohortlens.plans.study import Study
+from cohortlens.sources import store
 from cohortlens.sources.tables import SCHEMAS
 
 KEY = indicators.INDICATOR_KEY
 COUNT_KEY = ["practice_id", "iso_year", "iso_week", "category"]
 
+# Changelogs, one partition per micro-batch.
+INDICATOR_CHANGES = ("practice_id string, patient_id bigint, indicator_date date, category string, age int, "
+                     "kind string, source string, source_type string, batch_id bigint")
+PATIENT_CHANGES = ("practice_id string, iso_year int, iso_week int, category string, patient_id bigint, "
+                   "days int, batch_id bigint")
+WEEK_CHANGES = ("practice_id string, iso_year int, iso_week int, category string, indicator_rows bigint, "
+                "patients bigint, batch_id bigint")
 
 # Files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
@@ -52,6 +61,29 @@ def _changelog_writer(target: str):
     return write
 
 
+def _read_changes(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """A changelog's rows; none when no micro-batch had any."""
+    rows = store.read_if_exists(spark, target, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def _weekly_writer(spark: SparkSession, root: str):
+    """Log the patients a micro-batch changed, then the new totals of their weeks."""
+    log_patients = _changelog_writer(f"{root}/weekly_count_changes")
+    log_weeks = _changelog_writer(f"{root}/weekly_counts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log_patients(batch, batch_id)
+        changes = _read_changes(spark, f"{root}/weekly_count_changes", PATIENT_CHANGES).where(
+            F.col("batch_id") <= batch_id)
+        touched = changes.where(F.col("batch_id") == batch_id).select(*COUNT_KEY).distinct()
+        latest = changes.join(touched, COUNT_KEY, "left_semi").groupBy(*COUNT_KEY, "patient_id").agg(
+            F.max_by("days", "batch_id").alias("days"))
+        log_weeks(latest.groupBy(*COUNT_KEY).agg(
+            F.sum("days").cast("long").alias("indicator_rows"), F.count(F.lit(1)).alias("patients")), batch_id)
+    return write
+
+
 def _matches(study: Study, events: DataFrame, rx: DataFrame) -> DataFrame:
     usage = study.t.practice_usage
     return indicators.event_matches(events, usage, study.clinical_codes).unionByName(
@@ -88,7 +120,7 @@ def stream_indicators(spark: SparkSession, study: Study, events_path: str, rx_pa
 
 def current_indicators(spark: SparkSession, study: Study, root: str) -> DataFrame:
     """Newest changelog row of each key, with load weeks from the extract catalog."""
-    changes = spark.read.parquet(f"{root}/indicator_changes")
+    changes = _read_changes(spark, f"{root}/indicator_changes", INDICATOR_CHANGES)
     latest = changes.groupBy(*KEY).agg(
         F.max_by(F.struct("age", "kind", "source", "source_type"), "batch_id").alias("r")
     ).select(*KEY, "r.*")
@@ -110,18 +142,16 @@ def stream_weekly_counts(spark: SparkSession, study: Study, events_path: str, rx
     )
     query = (days.writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/_checkpoints/weekly_counts")
-             .foreachBatch(_changelog_writer(f"{root}/weekly_count_changes"))
+             .foreachBatch(_weekly_writer(spark, root))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
-    changes = spark.read.parquet(f"{root}/weekly_count_changes")
-    latest = changes.groupBy(*COUNT_KEY, "patient_id").agg(F.max_by("days", "batch_id").alias("days"))
-    return latest.groupBy(*COUNT_KEY).agg(
-        F.sum("days").cast("long").alias("indicator_rows"),
-        F.count(F.lit(1)).cast("long").alias("patients"),
-    )
+    """Newest totals of each practice, week and category."""
+    updates = _read_changes(spark, f"{root}/weekly_counts", WEEK_CHANGES)
+    return updates.groupBy(*COUNT_KEY).agg(
+        F.max_by(F.struct("indicator_rows", "patients"), "batch_id").alias("r")).select(*COUNT_KEY, "r.*")
 
 
 def stream_indicator_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -135,4 +165,3 @@ def weekly_indicator_counts_stream(spark: SparkSession, folder: str, root: str)
     study = Study(spark, folder)
     stream_weekly_counts(spark, study, _table_path(folder, "clinical_events"), _table_path(folder, "prescriptions"), root)
     return current_weekly_counts(spark, root)
-

@@ -48,9 +48,17 @@ def test_late_earlier_source_replaces_winner_and_restart_is_exact(spark, tiny, s
 def test_weekly_counts_stream_matches_indicator_table(spark, tiny, scratch):
     study = Study(spark, tiny)
     order = [r.source for r in study.catalog.orderBy(F.col("source_order").desc()).collect()]
-    events, rx = _stage(spark, tiny, f"{scratch}/in", order)
+    events, rx = _stage(spark, tiny, f"{scratch}/in", order[:1])
     root = f"{scratch}/counts"
     streams.stream_weekly_counts(spark, study, events + "/*", rx + "/*", root)
+    first = streams.current_weekly_counts(spark, root)
+    before = {tuple(r)[:4]: tuple(r)[4:] for r in first.collect()}
+    # Records of the same weeks arrive late, after a restart.
+    _split_by_source(spark, tiny, "clinical_events", f"{scratch}/in/events", order[1:])
+    _split_by_source(spark, tiny, "prescriptions", f"{scratch}/in/rx", order[1:])
+    streams.stream_weekly_counts(spark, study, events + "/*", rx + "/*", root)
+    emitted = spark.read.parquet(f"{root}/weekly_counts").where("batch_id > 0").select(first.columns).collect()
+    assert any(tuple(r)[:4] in before and before[tuple(r)[:4]] != tuple(r)[4:] for r in emitted)
     got = streams.current_weekly_counts(spark, root)
     ind = study.indicators.select(
         "practice_id", "patient_id", "category",
