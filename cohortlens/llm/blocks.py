@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.columns import shuffle_width, whole_text
 
 MULTIPLIER = 0x9E3779B97F4A7C15
+SECOND_MULTIPLIER = 0xC2B2AE3D27D4EB4F  # for a second hash where 64 bits are too few
 
 
 def text_blocks(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -49,12 +50,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
+def rolling_hashes(values: np.ndarray, length: int, multiplier: int = MULTIPLIER) -> np.ndarray:
     """A 64-bit hash of the ``length`` consecutive values from each place on."""
     count = len(values) - length + 1
     if count <= 0:
         return np.array([], dtype=np.uint64)
-    power, width, span = MULTIPLIER | 1, 1, values.astype(np.uint64) + np.uint64(1)
+    power, width, span = multiplier | 1, 1, values.astype(np.uint64) + np.uint64(1)
     result, done = np.zeros(count, dtype=np.uint64), 0
     while True:
         if length & width:
@@ -67,12 +68,33 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
         power = power * power % (1 << 64)
 
 
+def equal_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct key, and for each place the number of its key."""
+    order = np.argsort(keys)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    group = np.empty_like(order)
+    group[order] = np.cumsum(new) - 1
+    return np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order, group
+
+
+def first_equal(keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """For each place, the first place with the same key and check."""
+    first, group = equal_groups(keys)
+    found = first[group]
+    if (checks != checks[found]).any():  # different values with one key
+        _, by_check = equal_groups(checks)
+        first, group = equal_groups(group * (len(group) + 1) + by_check)
+        found = first[group]
+    return found
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the spans."""
     steps = np.zeros(size + 1, dtype=np.int32)
     np.add.at(steps, starts, 1)
     np.add.at(steps, starts + lengths, -1)
-    return np.cumsum(steps[:-1]) > 0
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
 def inner_starts(bounds: np.ndarray, length: int) -> np.ndarray:

@@ -4,11 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortlens.llm.blocks import rolling_hashes, squeeze, unsqueeze
+from cohortlens.llm.blocks import Block, first_equal, rolling_hashes, squeeze, unsqueeze
 from cohortlens.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
-from cohortlens.llm.suffix_dedup import drop_earlier_strings
+from cohortlens.llm.suffix_dedup import Stretches, compare, drop_earlier_strings
 
 
 def ordered(rows):
@@ -51,6 +52,40 @@ def test_earlier_strings(odd_documents, some_documents, length):
         assert any(r[2] for r in wanted)
 
 
+def frequent_passage(copies):
+    """Made-up documents: one passage in changing surroundings, whole copies, cut passages, shared and null ids."""
+    passage = " ".join(f"frequent{i}" for i in range(12))
+    rows = [(i, f"{i * 7919} before {passage} after {i * 104729}") for i in range(copies)]
+    rows += [(copies + i, f"copied {passage} text") for i in range(copies)]
+    rows += [(i // 2, f"{i % 7} {passage[i % 60:60 + i % 50]} {i % 5} {passage[i % 40:]}") for i in range(copies)]
+    return rows + [(None, f"{passage} {i % 3}") for i in range(copies)]
+
+
+def test_earlier_strings_of_a_frequent_passage(spark):
+    documents = spark.createDataFrame(frequent_passage(150), "doc_id long, text string")
+    got = [(*r[:4], bytes(r.kept)) for r in drop_earlier_strings(documents).collect()]
+    assert ordered(got) == ordered(without_earlier(documents, 50))
+
+
+def test_a_frequent_passage_costs_each_block_one_entry():
+    """No part of the comparison grows with the number of documents that share a passage."""
+    def largest_parts(copies, parts=64):
+        blocks = [Stretches(Block(pa.table({"block": [n] * copies, "id": range(n, 2 * copies, 2), "text": [
+            f"{i * 7919:012d}{'one passage that very many documents share ' * 3}{i * 104729:012d}"
+            for i in range(n, 2 * copies, 2)]})), 50) for n in (0, 1)]
+        anchors = pa.concat_tables([b.send_anchors(parts) for b in blocks])
+        answers = compare(anchors)
+        windows = pa.concat_tables([b.send_windows(answers.filter(pa.compute.equal(answers["block"], n)), parts)
+                                    for n, b in enumerate(blocks)])
+        for sent in (anchors, windows):
+            entries = Counter()
+            for part, keys in zip(sent["part"].to_pylist(), sent["keys"].to_pylist()):
+                entries[part] += len(keys or b"")
+            yield max(entries.values()) / max(1, sum(entries.values()))
+
+    assert max(largest_parts(2000)) < 0.05
+
+
 @pytest.mark.parametrize("window", [35, 21])
 def test_repeated_passages(odd_documents, some_documents, window):
     for documents in (odd_documents, some_documents):
@@ -75,6 +110,11 @@ def test_any_two_places_share_a_cover_position():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
+def test_equal_keys_with_different_checks_stay_apart():
+    keys, checks = np.array([7, 7, 2, 7, 7, 2], np.uint64), np.array([1, 3, 1, 3, 1, 1], np.uint64)
+    assert first_equal(keys, checks).tolist() == [0, 1, 2, 1, 0, 2]
+
+
 def test_rolling_hashes_follow_the_values():
     values = np.array([3, 1, 4, 1, 5, 3, 1, 4, 1, 5, 9], dtype=np.uint64)
     for length in range(1, 6):
