@@ -36,11 +36,15 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice."""
-    mix = mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE).where("times > 0")
-    times = mix.groupBy("doc_id").agg(F.max("times").alias("__times"))
+    """Documents as often as the mix takes them: not at all, once or twice.
+
+    Id and text together name a document, so that those without an id or with a shared one count as well.
+    """
+    named = docs.withColumn("__document", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    mix = mix_sources(named, SOURCE_WEIGHTS, MIX_SHARE, id_column="__document").where("times > 0")
+    times = mix.groupBy("__document").agg(F.max("times").alias("__times"))
     copies = F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))).alias("__copy")
-    return docs.join(times, "doc_id").select(*docs.columns, copies).select(docs.columns)
+    return named.join(times, "__document").select(*docs.columns, copies).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

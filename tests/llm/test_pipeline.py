@@ -4,6 +4,14 @@ import corpus_pipeline
 from cohortlens.session import cut_lineage
 
 
+def test_the_mix_keeps_documents_without_an_id(spark):
+    """Made-up documents, none of which has an id of its own."""
+    rows = [(None if i % 2 else 1, " ".join(f"word{i}" for _ in range(10)), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.source_mixing(spark, docs, "").collect()
+    assert len(mixed) == 60 and {r.text for r in mixed} == {text for _, text, _ in rows}
+
+
 def test_stages_keep_the_documents_columns(spark, odd_documents, some_documents):
     for docs in (some_documents, odd_documents, some_documents.limit(0)):
         before = docs
