@@ -15,7 +15,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import whole_text
@@ -51,19 +51,26 @@ def fingerprint(hashes: np.ndarray) -> int:
     return int(np.packbits(counts.T[::-1, ::-1] * 2 > len(hashes)).view(">u8")[0])
 
 
+def text_hash(text_column: str) -> Column:
+    """Tells apart documents that share an id or have none."""
+    return F.xxhash64(whole_text(F.col(text_column)))
+
+
 def fingerprints(documents: DataFrame, words_per_shingle: int = 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """(id, fingerprint as a signed long) of every document; a null text counts as empty."""
-    texts = documents.select(F.col(id_column).alias("id"), whole_text(F.col(text_column)).alias("text"))
+    """(id, text_hash, fingerprint as a signed long) of every document; a null text counts as empty."""
+    texts = documents.select(F.col(id_column).alias("id"), text_hash(text_column).alias("text_hash"),
+                             whole_text(F.col(text_column)).alias("text"))
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(shingle_hashes(t.as_py(), words_per_shingle))
-                              for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["id", "fingerprint"])
+                              for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                                             names=["id", "text_hash", "fingerprint"])
 
-    return texts.mapInArrow(hash_texts, f"id {texts.schema[0].dataType.simpleString()}, fingerprint long")
+    return texts.mapInArrow(
+        hash_texts, f"id {texts.schema[0].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 def bucket_masks(distance: int) -> list[int]:
@@ -140,59 +147,76 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         labels = joined
 
 
-def near_copies(
-    documents: DataFrame,
-    words_per_shingle: int = 3,
-    distance: int = 3,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Each document's fingerprint and group: (``id_column``, fingerprint, component_id).
+def linked_fingerprints(documents: DataFrame, words_per_shingle: int, distance: int, id_column: str,
+                        text_column: str) -> DataFrame:
+    """(id, text_hash, fingerprint, first) of every document.
 
-    ``fingerprint`` has 16 hexadecimal digits. Fingerprints that differ in at most ``distance`` bits are
-    linked, and ``component_id`` is the smallest id that a document reaches over links, its own
-    included. Texts without words have the fingerprint zero and link like any other. Repeated rows stay
-    repeated; a null id names no group but its document can belong to one. Other columns are ignored.
+    ``first`` is the group's smallest node: a struct of whether the id is missing, the smallest id with
+    a fingerprint, and the fingerprint. So a group is named by an id if any of its documents has one.
     """
     stored = cut_lineage(fingerprints(documents, words_per_shingle, id_column, text_column), "fingerprints")
-    nodes = cut_lineage(stored.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprint-nodes")
+    nodes = cut_lineage(stored.groupBy("fingerprint").agg(F.min("id").alias("id")).select(
+        "fingerprint", F.struct(F.col("id").isNull().alias("missing"), "id", "fingerprint").alias("node")),
+        "fingerprint-nodes")
     masks = [m - (1 << BITS) if m >> (BITS - 1) else m for m in bucket_masks(distance)]
     buckets = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                         for i, m in enumerate(masks)])
-    dealt = (nodes.where("node IS NOT NULL").select("node", "fingerprint", F.inline(buckets))
-             .repartition("table", "key"))
+    dealt = nodes.select("node", "fingerprint", F.inline(buckets)).repartition("table", "key")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         rows = pa.Table.from_batches(parts)
-        node, value, table, key = (rows.column(i).to_numpy() for i in range(4))
+        node = rows.column(0).combine_chunks()
+        value, table, key = (rows.column(i).to_numpy() for i in (1, 2, 3))
         value = value.view(np.uint64)
         order = np.lexsort((gray_rank(value), key, table))
         same = (table[order][1:] == table[order][:-1]) & (key[order][1:] == key[order][:-1])
         met = np.r_[False, same] | np.r_[same, False]
         bucket = np.cumsum(~np.r_[False, same])[met]
-        node, value = node[order][met], value[order][met]
+        place, value = order[met], value[order][met]
         labels = np.arange(len(value))
         for a, b in GrayIndex(bucket, value).links(distance):
             labels = join_labels(labels, a, b)
         linked = labels != np.arange(len(labels))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])],
-                                         names=["a", "b"])
+        yield pa.RecordBatch.from_arrays(
+            [node.take(pa.array(place[linked])), node.take(pa.array(place[labels[linked]]))], names=["a", "b"])
 
     kind = nodes.schema["node"].dataType.simpleString()
     groups = connected_components(dealt.mapInArrow(link, f"a {kind}, b {kind}"), "a", "b")
     named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return (stored.join(named, "fingerprint")
-            .select(F.col("id").alias(id_column),
-                    F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"), "component_id"))
+        "fingerprint", F.coalesce("component", "node").alias("first"))
+    return stored.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "first")
+
+
+def near_copies(
+    documents: DataFrame,
+    words_per_shingle: int = 3,
+    distance: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Each document's fingerprint and group: (``id_column``, fingerprint, component_id).
+
+    ``fingerprint`` has 16 hexadecimal digits. Fingerprints that differ in at most ``distance`` bits are
+    linked, and ``component_id`` is the smallest id that a document reaches over links, its own
+    included. Texts without words have the fingerprint zero and link like any other. Repeated rows stay
+    repeated; a null id names no group but its document can belong to one. Other columns are ignored.
+    """
+    return linked_fingerprints(documents, words_per_shingle, distance, id_column, text_column).select(
+        F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, words_per_shingle: int = 3, distance: int = 3,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with all their columns, of each group only those with its smallest id."""
-    groups = near_copies(documents, words_per_shingle, distance, id_column, text_column)
-    others = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(others, id_column, "left_anti").select(documents.columns)
+    """The documents with all their columns, of each group only those with its smallest id and one fingerprint.
+
+    Null ids come last; a group without any id keeps the documents of its smallest fingerprint.
+    """
+    groups = linked_fingerprints(documents, words_per_shingle, distance, id_column, text_column)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("fingerprint") == F.col("first.fingerprint"))
+    others = groups.where(~stays).select(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (text_hash(text_column) == F.col("__text_hash"))
+    return documents.join(others, same, "left_anti").select(documents.columns)

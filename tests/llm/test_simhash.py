@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,25 @@ def test_one_document_of_each_group_stays(some_documents):
     assert sorted(r.doc_id for r in left.collect()) == sorted({r.component_id for r in groups})
 
 
+def test_documents_without_an_id_link_and_go_like_others(spark):
+    """Made-up texts: a chain whose middle has no id, near copies without ids, and one id with two texts."""
+    def text(seed, changed=0):
+        return " ".join(f"w{seed}x{i if i >= changed else -i - 1}" for i in range(1500))
+
+    steps = [text(0, n) for n in range(0, 1500, 2)]
+    prints = [plain_fingerprint(t) for t in steps]
+    a, b, c = next((i, j, k) for i in range(len(steps)) for j in range(i + 1, min(i + 40, len(steps)))
+                   for k in range(j + 1, min(j + 40, len(steps)))
+                   if (prints[i] ^ prints[j]).bit_count() <= 3 >= (prints[j] ^ prints[k]).bit_count()
+                   and (prints[i] ^ prints[k]).bit_count() > 3)
+    rows = [(1, steps[a]), (None, steps[b]), (2, steps[c]), (2, text(5)), (None, text(6)), (None, text(6, 1))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = Counter(r.component_id for r in near_copies(documents).collect())
+    assert groups == {1: 3, 2: 1, None: 2}
+    left = [tuple(r) for r in drop_near_copies(documents).collect()]
+    assert len(left) == 3 and {rows[0], rows[3]} < set(left)
+
+
 def test_no_rows(odd_documents):
     assert near_copies(odd_documents.limit(0)).count() == 0
 
