@@ -138,51 +138,48 @@ def table(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, (_, k) in zip(columns, fields)], schema=pa.schema(fields))
 
 
-KEY_SCHEMA = "part int, block int, keys binary, places binary"
+KEY_SCHEMA = "part int, block int, keys binary, checks binary, places binary"
 PLACE_SCHEMA = "block int, places binary"
 
 
-def pack_keys(block: int, keys: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+def pack_keys(block: int, keys: np.ndarray, places: np.ndarray, parts: int,
+              checks: np.ndarray | None = None) -> pa.Table:
     """A block's keys, each once with its first place, dealt out for ``shared_elsewhere``.
 
     However often a block has a key, it sends it once: a very frequent key costs its part no more than
-    the number of blocks.
+    the number of blocks. With checks, keys are equal only if their checks are too.
     """
-    keys, first = np.unique(keys, return_index=True)
-    places = places[first]
-    return table(KEY_SCHEMA, [(part, block, keys[i].tobytes(), squeeze(places[i]))
-                              for part, i in dealt(keys, parts)])
+    once = np.unique(first_equal(keys, keys if checks is None else checks))
+    keys, places = keys[once], places[once]
+    checks = None if checks is None else checks[once]
+    return table(KEY_SCHEMA, [(part, block, keys[i].tobytes(), None if checks is None else checks[i].tobytes(),
+                               squeeze(places[i])) for part, i in dealt(keys, parts)])
 
 
 def shared_elsewhere(packed: DataFrame) -> DataFrame:
     """For each block, rows of places whose keys another block has too (``PLACE_SCHEMA``)."""
-    def compare(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        values, counts = np.unique(np.concatenate(keys), return_counts=True)
-        shared = values[counts > 1]
-        found = []
-        for block, own, places in zip(rows.column("block").to_pylist(), keys, rows.column("places")):
-            here = sorted_member(own, shared)
-            if here.any():
-                found.append((block, squeeze(unsqueeze(places.as_py())[here])))
-        return table(PLACE_SCHEMA, found)
+    return packed.groupBy("part").applyInArrow(shared_places, PLACE_SCHEMA)
 
-    return packed.groupBy("part").applyInArrow(compare, PLACE_SCHEMA)
 
+def shared_places(rows: pa.Table) -> pa.Table:
+    """The places of one part's keys that several blocks have."""
+    sent = rows.column("keys").to_pylist()
+    keys = np.frombuffer(b"".join(sent), np.uint64)
+    checks = np.frombuffer(b"".join(c or b"" for c in rows.column("checks").to_pylist()), np.uint64)
+    shared = repeated(keys, np.zeros(0, np.int64), checks if len(checks) else None)
+    ends, found = np.cumsum([len(k) // 8 for k in sent]), []
+    for block, start, end, places in zip(rows.column("block").to_pylist(), np.r_[0, ends], ends, rows.column("places")):
+        if shared[start:end].any():
+            found.append((block, squeeze(unsqueeze(places.as_py())[shared[start:end]])))
+    return table(PLACE_SCHEMA, found)
 
-def sorted_member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Which values occur in the sorted array ``among``."""
-    if not len(among):
-        return np.zeros(len(values), dtype=bool)
-    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
-
-def repeated(keys: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+def repeated(keys: np.ndarray, elsewhere: np.ndarray, checks: np.ndarray | None = None) -> np.ndarray:
     """Which keys occur twice here, or equal one of those at the places shared with other blocks."""
-    values, counts = np.unique(keys, return_counts=True)
-    found = counts > 1
-    found |= sorted_member(values, np.sort(keys[elsewhere]))
-    return sorted_member(keys, values[found])
+    first = first_equal(keys, keys if checks is None else checks)
+    found = np.bincount(first, minlength=len(keys)) > 1
+    found[first[elsewhere]] = True
+    return found[first]
 
 
 def all_places(rows: pa.Table) -> np.ndarray:

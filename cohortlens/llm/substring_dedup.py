@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.blocks import (
-    KEY_SCHEMA, MULTIPLIER, Block, all_places, covered, inner_starts, mixed, pack_keys, repeated,
-    rolling_hashes, shared_elsewhere, text_blocks)
+    KEY_SCHEMA, MULTIPLIER, SECOND_MULTIPLIER, Block, all_places, covered, inner_starts, mixed,
+    pack_keys, repeated, rolling_hashes, shared_elsewhere, text_blocks)
 from cohortlens.llm.columns import shuffle_width
 
 PERIOD = 21
@@ -70,6 +70,10 @@ class BlockWords:
         places = np.flatnonzero(inner_starts(self.bounds, length))
         return places, rolling_hashes(self.hashes, length)[places]
 
+    def checks(self, places: np.ndarray, length: int) -> np.ndarray:
+        """A second hash of the windows at these places."""
+        return rolling_hashes(self.hashes, length, SECOND_MULTIPLIER)[places]
+
 
 def _anchors(words: BlockWords, length: int) -> tuple[np.ndarray, np.ndarray]:
     places, hashes = words.windows(length)
@@ -88,7 +92,7 @@ def drop_repeated_passages(
     A window counts as repeated if the same words start anywhere else, in the same or another document;
     all its occurrences are removed, and windows are judged on the input. Returns (``id_column``,
     n_words, n_removed, kept_text), the kept words joined by single spaces. Words are split at spaces
-    and ASCII control blanks and compared as they are, by 64-bit hashes. A null text has no words. A
+    and ASCII control blanks and compared as they are, by two 64-bit hashes. A null text has no words. A
     repeated row repeats all its windows. ``window`` must be at least 21. Other columns are ignored.
     """
     anchor = window - PERIOD + 1
@@ -110,13 +114,15 @@ def drop_repeated_passages(
         first = np.maximum(found - PERIOD + 1, 0)
         around = covered(first, found + 1 - first, len(words.hashes))
         places, hashes = words.windows(window)
-        return pack_keys(block.number, hashes[around[places]], places[around[places]], parts)
+        hashes, places = hashes[around[places]], places[around[places]]
+        return pack_keys(block.number, hashes, places, parts, words.checks(places, window))
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
         block = Block(rows)
         words = BlockWords(block)
         places, hashes = words.windows(window)
-        found = places[repeated(hashes, np.searchsorted(places, all_places(shared)))]
+        elsewhere = np.searchsorted(places, all_places(shared))
+        found = places[repeated(hashes, elsewhere, words.checks(places, window))]
         kept = ~covered(found, window, len(words.hashes))
         data, texts, removed = block.bytes.tobytes(), [], []
         for start, end, first, last in zip(block.starts, block.starts[1:], words.bounds, words.bounds[1:]):

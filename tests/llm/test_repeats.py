@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm.blocks import Block, first_equal, rolling_hashes, squeeze, unsqueeze
+from cohortlens.llm.blocks import (
+    Block, first_equal, pack_keys, repeated, rolling_hashes, shared_places, squeeze, unsqueeze)
 from cohortlens.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
 from cohortlens.llm.suffix_dedup import Stretches, compare, drop_earlier_strings
 
@@ -115,6 +116,13 @@ def test_equal_keys_with_different_checks_stay_apart():
     assert first_equal(keys, checks).tolist() == [0, 1, 2, 1, 0, 2]
 
 
+def test_passages_with_one_hash_in_common_are_not_repeated():
+    keys, places, none = np.array([5, 6], np.uint64), np.array([10, 20]), np.zeros(0, np.int64)
+    sent = pa.concat_tables([pack_keys(block, keys, places, 1, np.array([1, block], np.uint64)) for block in (2, 3)])
+    assert [unsqueeze(p).tolist() for p in shared_places(sent)["places"].to_pylist()] == [[10], [10]]
+    assert not repeated(np.array([5, 5], np.uint64), none, np.array([1, 2], np.uint64)).any()
+
+
 def test_rolling_hashes_follow_the_values():
     values = np.array([3, 1, 4, 1, 5, 3, 1, 4, 1, 5, 9], dtype=np.uint64)
     for length in range(1, 6):
