@@ -71,15 +71,16 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has the columns record_id, target_uri, date, status (int), headers (map of strings)
     and payload (the decoded page); other columns are ignored. A null payload counts as empty and a
     null header map as no headers; a null record_id gives a null ``refers_to``. Repeated responses
-    give repeated records. ``content_length`` and both digests count UTF-8 bytes: ``block_digest`` is
-    of the record's own content and ``payload_digest`` of the response's payload.
+    give repeated records. ``content_length`` and ``block_digest`` are of the record's own content in
+    UTF-8. An optional column payload_digest has the digests of the archived payloads, which are kept as
+    they are; where it is missing or null, the digest is that of the decoded page in UTF-8.
     """
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             records = []
-            for source, uri, date, status, headers, payload in batch.itertuples(index=False, name=None):
+            for source, uri, date, status, headers, payload, archived in batch.itertuples(index=False, name=None):
                 page, uri = payload or "", uri or ""
-                of_payload, title = digest(page.encode()), TITLE.search(page)
+                of_payload, title = archived or digest(page.encode()), TITLE.search(page)
                 headers = dict(headers) if headers is not None else {}
                 metadata = json.dumps({
                     "status": None if pd.isna(status) else int(status), "headers": headers,
@@ -93,8 +94,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
                                     content_type, digest(data), of_payload, len(data), content))
             yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")])
 
+    archived = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
     columns = responses.select("record_id", "target_uri", F.col("date").cast("string"),
-                               F.col("status").cast("int"), "headers", "payload")
+                               F.col("status").cast("int"), "headers", "payload", archived.cast("string"))
     return columns.mapInPandas(derive, RECORD_SCHEMA)
 
 

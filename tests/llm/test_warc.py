@@ -2,6 +2,8 @@ import base64
 import hashlib
 import json
 
+from pyspark.sql import functions as F
+
 from cohortlens.llm.warc import archive, derive_records, page_text, read_records
 
 SCHEMA = "record_id string, target_uri string, date string, status int, headers map<string,string>, payload string, content string"
@@ -44,6 +46,16 @@ def test_records_survive_a_file(spark):
         assert all(k in b for k in ("refers_to", "target_uri", "date") if r[k])
 
 
+def test_archived_payload_digests_are_kept(spark):
+    """The digest is made up; it stands for one of a compressed payload."""
+    kept = F.when(F.col("record_id") == "<urn:uuid:1>", "sha1:ARCHIVED")
+    rows = derive_records(responses(spark).withColumn("payload_digest", kept)).collect()
+    computed = {r.refers_to: r.payload_digest for r in derive_records(responses(spark)).collect()}
+    assert len(rows) == 6
+    for r in rows:
+        assert r.payload_digest == ("sha1:ARCHIVED" if r.refers_to == "<urn:uuid:1>" else computed[r.refers_to])
+
+
 def test_no_rows(spark):
     assert derive_records(responses(spark).limit(0)).count() == 0
 
