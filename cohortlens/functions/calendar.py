@@ -43,6 +43,12 @@ def iso_monday(iso_year_col: Column, iso_week_col: Column) -> Column:
     return F.date_add(F.date_sub(jan4, F.weekday(jan4)), (iso_week_col - 1) * 7)
 
 
+def week_exists(iso_year_col: Column, iso_week_col: Column) -> Column:
+    """Whether the ISO year has a week of that number; extracts can carry week 0 or a 53rd too many."""
+    monday = iso_monday(iso_year_col, iso_week_col)
+    return (iso_year(monday) == iso_year_col) & (iso_week(monday) == iso_week_col)
+
+
 def day_offset(day: Column, base: dt.date) -> Column:
     """Days from ``base`` to ``day``."""
     return F.datediff(day, F.lit(base))

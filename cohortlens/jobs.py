@@ -124,7 +124,7 @@ def validate_input_extracts(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "quarantine")
     rejected = audits.rejected_records(t.clinical_events, t.prescriptions, t.practice_usage)
     rejected.write.partitionBy("table_name").parquet(f"{root}/rejected")
-    stored = spark.read.parquet(f"{root}/rejected")
+    stored = store.read_or_empty(spark, f"{root}/rejected", rejected.schema)
     audits.rejection_counts(stored).write.parquet(f"{root}/rejected_counts")
     return stored.select(*audits.REJECT_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.calendar import iso_monday, iso_week, iso_year, week_start
+from cohortlens.functions.calendar import iso_week, iso_year, week_exists, week_start
 from cohortlens.plans.indicators import INDICATOR_KEY, drug_code_present, feed_rank, with_source_info
 from cohortlens.plans.weeks import practice_sources
 from cohortlens.sources.store import constraint_violations
@@ -156,10 +156,8 @@ def practice_week_completeness(usage: DataFrame, patient_weeks: DataFrame, first
     reported = usage.groupBy(*key).agg(
         F.bool_and(F.coalesce("is_part_week", F.lit(False))).alias("part_week"))
     missing = reported.join(patient_weeks.select(*key).distinct(), key, "left_anti")
-    monday = iso_monday(F.col("iso_year"), F.col("iso_week"))
-    exists = (iso_year(monday) == F.col("iso_year")) & (iso_week(monday) == F.col("iso_week"))
     year_week = F.col("iso_year") * 100 + F.col("iso_week")
-    reason = (F.when(~exists, "no_such_week")
+    reason = (F.when(~week_exists(F.col("iso_year"), F.col("iso_week")), "no_such_week")
               .when(year_week < first_year_week, "before_start")
               .when(year_week > (latest_year_week or 0), "after_watermark")
               .otherwise("no_patients"))

@@ -56,8 +56,14 @@ FEATURE_COLUMNS = [
 
 
 def pack_person(birth_date: Column, sex: Column) -> Column:
-    """Birth date and one-letter sex code as one number that sorts by birth date, then code."""
-    return F.unix_date(birth_date).cast("bigint") * 256 + F.coalesce(F.ascii(sex), F.lit(0))
+    """Birth date and sex code as one number that sorts by birth date, then code.
+
+    Codes are single letters, which the number keeps as they are (an empty code as 1, none as 0). A longer
+    code would come out as another one, so it stops the job: the extract's coding has changed.
+    """
+    code = (F.when(sex.isNull(), 0).when(sex == "", 1).when(F.octet_length(sex) == 1, F.ascii(sex))
+            .otherwise(F.raise_error(F.concat(F.lit("sex code is not a single letter: "), sex)).cast("int")))
+    return F.unix_date(birth_date).cast("bigint") * 256 + code
 
 
 def _birth_date(person: Column) -> Column:
@@ -65,7 +71,8 @@ def _birth_date(person: Column) -> Column:
 
 
 def _sex(person: Column) -> Column:
-    return F.when(F.pmod(person, F.lit(256)) > 0, F.char(F.pmod(person, F.lit(256))))
+    code = F.pmod(person, F.lit(256))
+    return F.when(code == 1, "").when(code > 0, F.char(code))
 
 
 def severity_label() -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.calendar import iso_monday
+from cohortlens.functions.calendar import iso_monday, week_exists
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.spec import DEFAULT_PARAMS, FEEDS, StudyParams
 
@@ -21,11 +21,12 @@ def latest_complete_week(usage: DataFrame, runs: DataFrame) -> DataFrame:
 
     A week is complete when some practice reported it in full and its Sunday, taken at 00:00, is
     strictly before the end of some usage run. "Before some run's end" is "before the latest
-    run's end", so the theta join collapses to one aggregate.
+    run's end", so the theta join collapses to one aggregate. Weeks that their year does not have never
+    count.
     """
     last_finished = runs.where(F.col("run_kind") == "usage").agg(F.max("finished_at")).scalar()
     full = (
-        usage.where(~F.col("is_part_week"))
+        usage.where(~F.col("is_part_week") & week_exists(F.col("iso_year"), F.col("iso_week")))
         .select("iso_year", "iso_week").distinct()
         .withColumn("week_end", F.date_add(iso_monday(F.col("iso_year"), F.col("iso_week")), 6))
     )

@@ -9,6 +9,10 @@ Parquet has no transactions, so every writer is arranged to be safe to rerun aft
 * ``replace_table`` writes a complete new version next to the old ones and readers take the newest
   version that finished (has its ``_SUCCESS`` marker): a failed publication leaves the previous
   table in place, and nothing is ever deleted.
+
+Both kinds mix: a table that grows by appends starts as a plain folder. Once it is replaced, because rows
+were corrected or removed, every function here reads and appends to the new version.
+``superseded_folders`` lists what its owner may then delete.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing was written there yet."""
+    path = location(spark, path)
     if not _has_data(spark, path):
         return None
     reader = spark.read
@@ -45,6 +50,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | No
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet dataset at ``path``; an empty table when nothing was written there yet."""
+    rows = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -68,23 +79,29 @@ def append_new_rows(target: str, batch: DataFrame, key: Sequence[str],
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(location(spark, target))
 
 
 def append_weeks(target: str, rows: DataFrame, partition_col: str = "year_week") -> None:
     """Write ``rows`` partitioned by week, replacing only the week partitions present in ``rows``."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
+     .partitionBy(partition_col).parquet(location(rows.sparkSession, target)))
 
 
 def new_version_path(table: str) -> str:
     return f"{table}/version={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(table: str, rows: DataFrame) -> str:
-    """Publish ``rows`` as the new current version of ``table``; earlier versions stay readable."""
+def replace_table(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    """Publish ``rows`` as the new current version of ``table``; earlier versions stay readable.
+
+    ``rows`` may be read from the version they replace.
+    """
     path = new_version_path(table)
-    rows.write.mode("errorifexists").parquet(path)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -103,6 +120,26 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def location(spark: SparkSession, table: str) -> str:
+    """Where the rows of ``table`` are: its newest finished version, or the folder itself before any."""
+    return current_version(spark, table) or table
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders of ``table`` that no reader takes any more, such as versions with rows removed since.
+
+    Versions newer than the current one are left out: a run may still be writing them.
+    """
+    current = current_version(spark, table)
+    if current is None:
+        return []
+    fs, p = _fs_path(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    newest = current.rsplit("/", 1)[1]
+    return [f"{table}/{n}" for n in sorted(names)
+            if n[0] not in "_." and (n < newest if n.startswith("version=") else True)]
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     path = current_version(spark, table)
     return None if path is None else spark.read.parquet(path)

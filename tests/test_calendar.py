@@ -5,7 +5,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohortlens.functions.calendar import iso_monday, monday_of, year_week
-from cohortlens.operators.temporal import WeekSet, asof_weeks, weeks_covered, weeks_of_day, weeks_overlapped
+from cohortlens.operators.temporal import (
+    WeekSet,
+    asof_weeks,
+    expand_weeks,
+    weeks_covered,
+    weeks_of_day,
+    weeks_overlapped,
+)
+from cohortlens.plans.audits import practice_week_completeness
 from cohortlens.plans.weeks import latest_complete_week, pending_weeks
 
 
@@ -51,7 +59,8 @@ def test_weeks_overlapped_boundaries(spark):
 def test_weeks_of_day_five_week_window(spark):
     weeks = WeekSet.between(202050, 202105)
     df = spark.createDataFrame([(dt.date(2020, 12, 7),)], "d date")
-    got = sorted(r.week_idx for r in weeks_of_day(df, weeks, F.col("d"), before=28, after=0).collect())
+    spans = weeks_of_day(df, weeks, F.col("d"), before=28, after=0)
+    got = sorted(r.week_idx for r in expand_weeks(spans, weeks).collect())
     assert [weeks.index_of(y) for y in (202050, 202051, 202052, 202053, 202101)] == got
 
 
@@ -59,7 +68,7 @@ def test_asof_weeks_takes_latest_state(spark):
     weeks = WeekSet.between(202101, 202103)
     df = spark.createDataFrame(
         [("p", dt.date(2020, 12, 1), "a"), ("p", dt.date(2021, 1, 12), "b")], "k string, d date, v string")
-    got = {(r.week_idx, r.v) for r in asof_weeks(df, weeks, ["k"], "d", 6).collect()}
+    got = {(r.week_idx, r.v) for r in expand_weeks(asof_weeks(df, weeks, ["k"], "d", 6), weeks).collect()}
     assert got == {(0, "a"), (1, "b"), (2, "b")}
 
 
@@ -78,6 +87,19 @@ def test_latest_complete_week_strictly_before_run_end(spark):
     assert after.year_week == 202101
 
 
+def test_weeks_that_a_year_does_not_have_never_count(spark):
+    usage = spark.createDataFrame(
+        [("s", "P", 2021, 1, False), ("s", "P", 2021, 53, False), ("s", "P", 2022, 0, False)],
+        "source string, practice_id string, iso_year int, iso_week int, is_part_week boolean")
+    runs = spark.createDataFrame([("u", "usage", 202201, dt.datetime(2022, 3, 1))],
+                                 "run_name string, run_kind string, iso_year_week int, finished_at timestamp_ntz")
+    assert latest_complete_week(usage, runs).first().year_week == 202101
+    nobody = spark.createDataFrame([], "practice_id string, iso_year int, iso_week int")
+    why = practice_week_completeness(usage, nobody, 201901, 202101).collect()
+    assert {(r.iso_year, r.iso_week): r.reason for r in why} == {
+        (2021, 1): "no_patients", (2021, 53): "no_such_week", (2022, 0): "no_such_week"}
+
+
 def test_latest_complete_week_none_gives_null_row(spark):
     usage = spark.createDataFrame([("s", "P", 2021, 1, True)],
                                   "source string, practice_id string, iso_year int, iso_week int, is_part_week boolean")

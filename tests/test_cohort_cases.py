@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from cohortlens.operators.temporal import WeekSet
 from cohortlens.plans import cohort, features, indicators
 from cohortlens.plans.patient_weeks import patient_weeks
@@ -206,6 +208,15 @@ def test_undated_spell_does_not_hide_a_dated_one(spark):
     assert (got["P", 1].birth_date, got["P", 1].sex) == (D(1980, 1, 1), "M")
 
 
+def test_sex_codes_are_kept_or_refused(spark):
+    got = _pop(spark, [("P", 1, D(1980, 1, 1), "", D(2000, 1, 1), None, False),
+                       ("P", 2, D(1980, 1, 1), None, D(2000, 1, 1), None, False),
+                       ("P", 3, D(1980, 1, 1), "U", D(2000, 1, 1), None, False)])
+    assert [got["P", i].sex for i in (1, 2, 3)] == ["", None, "U"]
+    with pytest.raises(Exception, match="not a single letter: Male"):
+        _pop(spark, [("P", 1, D(1980, 1, 1), "Male", D(2000, 1, 1), None, False)])
+
+
 def test_ratio_window_of_several_weeks(spark):
     weeks = WeekSet.between(202101, 202103)
     ind = spark.createDataFrame([("P", 1, D(2021, 1, 5), features.PREVENTER), ("P", 1, D(2021, 1, 12), features.RELIEVERS[0]),
