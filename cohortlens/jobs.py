@@ -8,15 +8,20 @@ and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans import (
     aggregate,
+    annual,
     approx,
     audits,
     codelists,
     cohort,
+    corrections,
+    episodes,
     indicators,
     rates,
     ratios,
@@ -193,6 +198,23 @@ def resume_indicator_load(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_indicator_load(spark, folder, root)
 
 
+def indicator_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows offered and added by each run of a load in which the extracts arrive one after the other."""
+    root = scratch_path(spark, "load-audit")
+    study = Study(spark, folder)
+    arrived = [r.source for r in study.catalog.select("source", "source_order").orderBy("source_order").collect()]
+    for n in range(len(arrived)):
+        refresh.resume_indicator_load(spark, folder, root, study=study, sources=arrived[:n + 1])
+    return refresh.indicator_load_audit(spark, root)
+
+
+def purge_opted_out_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean load, then the removal of opted-out patients from the stored table."""
+    root = scratch_path(spark, "purge")
+    refresh.resume_indicator_load(spark, folder, root)
+    return corrections.purge_opted_out(spark, folder, root)
+
+
 # ---------------------------------------------------------------------------- cohort and features
 
 def registered_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,6 +273,24 @@ def patient_week_features(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).patient_week.select(*FEATURE_COLUMNS)
 
 
+def exacerbation_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attacks and steroid courses of asthma patients, each exacerbation once."""
+    s = Study(spark, folder)
+    return episodes.exacerbation_episodes(episodes.cohort_anchors(s.indicators, s.cohort_weeks(), s.weeks))
+
+
+def annual_patient_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asthma patient's year: infections, exacerbations, care and medicines; stored, then returned."""
+    table = f"{scratch_path(spark, 'annual')}/annual_patients"
+    store.replace_table(table, annual.annual_patients(Study(spark, folder)))
+    return store.read_current(spark, table)
+
+
+def annual_practice_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Practices' yearly shares of affected asthma patients against the rest of the network."""
+    return annual.practice_comparison(annual_patient_dataset(spark, folder), Study(spark, folder).t.practices)
+
+
 # ---------------------------------------------------------------------------- practice-week
 
 def network_ratio_stddev(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +336,15 @@ def weekly_aggregate_increment(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*aggregate.PRACTICE_WEEK_COLUMNS)
 
 
+def restate_stored_weeks(spark: SparkSession, folder: str, known_by: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
+    """Store the weeks up to a day from the records delivered by then, and correct them from all records."""
+    root = scratch_path(spark, "restate")
+    then = Study(spark, folder, delivered_by=known_by)
+    past = then.all_weeks.subset(range(((known_by - then.all_weeks.base).days + 1) // 7))
+    refresh.aggregate_weeks(spark, folder, f"{root}/practice_week", past, then.params, then.indicators)
+    return corrections.restate_weeks(spark, folder, root)
+
+
 # ---------------------------------------------------------------------------- rates
 
 def _rate_inputs(spark: SparkSession, folder: str):

@@ -47,6 +47,8 @@ INDICATOR_COLUMNS = ["practice_id", "patient_id", "indicator_date", "age", "cate
                      "source", "source_type", "load_week"]
 # Above any age a record can carry.
 AGE_RANGE = 1000
+# Bits of one long that ``offers`` uses.
+OFFERS_PER_WORD = 60
 INDICATOR_KEY = ["practice_id", "patient_id", "indicator_date", "category"]
 
 
@@ -213,18 +215,41 @@ def with_source_info(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
     return scan_extracts(feeds, catalog)
 
 
-def merge_indicators(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+def source_ranks(catalog: DataFrame) -> DataFrame:
+    """The catalog with each source's place in load order, from 1."""
+    return catalog.withColumn("source_rank", F.row_number().over(Window.orderBy("source_order")))
+
+
+def offer_bit(source_rank: Column | int, feed_rank: Column | int) -> Column | int:
+    """The number of a (source, feed) pair among the bits that ``offers`` keeps."""
+    return source_rank * len(FEEDS) + feed_rank
+
+
+def offered(bit: int) -> Column:
+    """Whether the pair with this number offered the key."""
+    return F.getbit(F.col("offers")[bit // OFFERS_PER_WORD], F.lit(bit % OFFERS_PER_WORD)) == 1
+
+
+def merge_indicators(matches: DataFrame, catalog: DataFrame, count_sources: int = 0) -> DataFrame:
     """One row per (patient, day, category); the earliest source, then feed, then least age wins.
 
     ``matches`` may hold feeds or the matched records themselves. Source, feed and age are packed into
     one number, whose minimum Spark finds by hashing and combines before the only shuffle, so a hot
     practice or a hot day never lands in one task as raw rows.
+
+    With ``count_sources``, the number of sources in the catalog, rows also have the winner's ``feed``
+    and ``offers``: one bit for each (source, feed) that had the key, for ``offered`` to read.
     """
-    ranks = catalog.withColumn("source_rank", F.row_number().over(Window.orderBy("source_order")))
+    ranks = source_ranks(catalog)
     ranked = matches.join(F.broadcast(ranks.select("source", "source_rank")), "source").select(
         *INDICATOR_KEY,
-        ((F.col("source_rank") * len(FEEDS) + feed_rank()) * AGE_RANGE + F.col("age")).cast("bigint").alias("claim"))
-    best = ranked.groupBy(*INDICATOR_KEY).agg(F.min("claim").alias("claim")).withColumn(
+        (offer_bit(F.col("source_rank"), feed_rank()) * AGE_RANGE + F.col("age")).cast("bigint").alias("claim"))
+    bit = F.floor(F.col("claim") / AGE_RANGE).cast("int")
+    words = range(offer_bit(count_sources + 1, 0) // OFFERS_PER_WORD + 1 if count_sources else 0)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    offers = [F.bit_or(F.when(F.floor(bit / OFFERS_PER_WORD) == w, F.call_function("shiftleft", one, bit % OFFERS_PER_WORD))
+                       .otherwise(none)).alias(f"offers_{w}") for w in words]
+    best = ranked.groupBy(*INDICATOR_KEY).agg(F.min("claim").alias("claim"), *offers).withColumn(
         "feed_claim", F.floor(F.col("claim") / AGE_RANGE))
     from_events = F.pmod("feed_claim", F.lit(len(FEEDS))) == FEEDS.index("event_indicators")
     won = best.withColumn("source_rank", F.floor(F.col("feed_claim") / len(FEEDS)).cast("int"))
@@ -234,4 +259,6 @@ def merge_indicators(matches: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(from_events, FEED_KIND["event_indicators"])
         .otherwise(FEED_KIND["inhaler_indicators_local"]).alias("kind"),
         "source", "source_type", "load_week",
+        *([F.array(*map(F.lit, FEEDS))[F.pmod("feed_claim", F.lit(len(FEEDS))).cast("int")].alias("feed"),
+           F.array(*[f"offers_{w}" for w in words]).alias("offers")] if count_sources else []),
     )

@@ -66,11 +66,13 @@ def pack_person(birth_date: Column, sex: Column) -> Column:
     return F.unix_date(birth_date).cast("bigint") * 256 + code
 
 
-def _birth_date(person: Column) -> Column:
+def birth_date_of(person: Column) -> Column:
+    """The birth date that ``pack_person`` packed."""
     return F.date_from_unix_date(F.shiftright(person, 8).cast("int"))
 
 
-def _sex(person: Column) -> Column:
+def sex_of(person: Column) -> Column:
+    """The sex code that ``pack_person`` packed."""
     code = F.pmod(person, F.lit(256))
     return F.when(code == 1, "").when(code > 0, F.char(code))
 
@@ -87,8 +89,8 @@ def severity_label() -> Column:
     )
 
 
-def merge_spans(spans: list[DataFrame], weeks: WeekSet) -> DataFrame:
-    """One row per (patient, week) that any span covers, with all columns of ``MERGE``.
+def merge_spans(spans: list[DataFrame], weeks: WeekSet, extra: dict[str, tuple] | None = None) -> DataFrame:
+    """One row per (patient, week) that any span covers, with all columns of ``MERGE`` and ``extra``.
 
     The partition count is given, because adaptive execution would size partitions by the spans and
     not by the weeks they expand to.
@@ -98,20 +100,22 @@ def merge_spans(spans: list[DataFrame], weeks: WeekSet) -> DataFrame:
     by_week = expand_weeks(rows.repartition(parts, *PATIENT), weeks)
     return by_week.groupBy(*PATIENT_WEEK).agg(*[
         how(F.col(name) if name in rows.columns else F.lit(None).cast(kind)).alias(name)
-        for name, (kind, how) in MERGE.items()
+        for name, (kind, how) in (MERGE | (extra or {})).items()
     ])
 
 
-def patient_weeks(spans: list[DataFrame], weeks: WeekSet, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+def patient_weeks(spans: list[DataFrame], weeks: WeekSet, params: StudyParams = DEFAULT_PARAMS,
+                  extra: dict[str, tuple] | None = None) -> DataFrame:
     """One row per registered patient-week, with every feature.
 
     ``spans`` must hold the registrations, and whatever the features that the caller reads need. A
     feature without its spans has the value of a patient without records. Features of the asthma
-    cohort are NULL outside it. Patients who opted out and negative ages are left out.
+    cohort are NULL outside it. Patients who opted out and negative ages are left out. ``extra`` names
+    further columns that spans have, as in ``MERGE``; they are returned as they are merged.
     """
-    merged = merge_spans(spans, weeks).where("person IS NOT NULL AND opted_out IS NULL")
+    merged = merge_spans(spans, weeks, extra).where("person IS NOT NULL AND opted_out IS NULL")
     people = weeks.with_week_columns(merged, "iso_year", "iso_week").withColumns({
-        "birth_date": _birth_date(F.col("person")), "sex": _sex(F.col("person")),
+        "birth_date": birth_date_of(F.col("person")), "sex": sex_of(F.col("person")),
         "prevalent": F.col("episode_start").isNotNull(),
     })
     aged = people.withColumn("age", age_in_years(F.col("birth_date"), weeks.week_end())).where("age >= 0")
@@ -140,4 +144,5 @@ def patient_weeks(spans: list[DataFrame], weeks: WeekSet, params: StudyParams =
         F.when(in_cohort, F.when(F.col("has_plan"), "Given").when(~F.col("has_plan"), "Declined")).alias("plan_status"),
         F.when(in_cohort, F.coalesce(F.col("review_date") >= reviewed_since, F.lit(False))).alias("reviewed"),
         F.coalesce("vaccinated", F.lit(False)).alias("vaccinated"),
+        "person", *(extra or {}),
     )

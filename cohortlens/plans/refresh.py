@@ -8,7 +8,8 @@ A store is one folder holding the job's tables:
 ``indicators``
     insert-if-absent, one row per (patient, day, category), partitioned by month;
 ``load_ledger``
-    (source, feed, iso_year_week) of every finished load, written after its rows;
+    one row per finished (source, feed, iso_year_week) load, written after its rows: the run that did it,
+    how many rows the feed offered and how many of them were new;
 ``practice_week``
     partitioned by ``year_week``; only missing weeks are ever computed and appended.
 
@@ -17,7 +18,8 @@ Each stage can be rerun from any state an earlier, stopped run left, and ends in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,14 @@ from cohortlens.plans import aggregate, codelists, indicators, rates, ratios, we
 from cohortlens.plans.study import Study
 from cohortlens.session import cut_lineage
 from cohortlens.sources import store
-from cohortlens.spec import COUNT_COLUMNS, DEFAULT_PARAMS, StudyParams
+from cohortlens.spec import COUNT_COLUMNS, DEFAULT_PARAMS, FEEDS, StudyParams
 
 INDICATOR_SCHEMA = (
     "practice_id string, patient_id bigint, indicator_date date, age int, category string, "
-    "kind string, source string, source_type string, load_week int, indicator_month int"
+    "kind string, source string, source_type string, load_week int, feed string, run int, indicator_month int"
 )
 LEDGER_SCHEMA = "source string, feed string, iso_year_week int"
+LEDGER_ENTRY = f"run int, {LEDGER_SCHEMA}, offered_rows bigint, added_rows bigint"
 PRACTICE_WEEK_SCHEMA = ", ".join(
     ["iso_year int", "iso_week int", "year_week int", "week_start date", "week_end date",
      "practice_id string"] + [f"{c} bigint" for c in COUNT_COLUMNS] + ["sd_network double", "sd_rest double"]
@@ -88,18 +91,29 @@ def _pending_feed_filter(pending: Sequence[tuple[str, str]]):
 
 
 def resume_indicator_load(spark: SparkSession, folder: str, root: str,
-                          params: StudyParams = DEFAULT_PARAMS, study: Study | None = None) -> DataFrame:
+                          params: StudyParams = DEFAULT_PARAMS, study: Study | None = None,
+                          sources: Sequence[str] | None = None) -> DataFrame:
     """Load every (source, feed) not yet in the ledger; return the whole stored indicator table.
 
     All pending feeds are computed in one plan: the earliest source, then feed, wins among them,
     and keys already stored are left alone (stored rows were written by earlier, higher-priority
     loads). Extract scans are narrowed to the pending sources, so the filter reaches Parquet.
+    ``sources`` limits the run to the extracts that have arrived.
+
+    Stored rows carry the number of the run that added them, and the ledger's counts are taken from them. A
+    run that stopped before its ledger entry is repeated under the same number, so its rows are counted too.
     """
     s = study or Study(spark, folder, params)
     latest = s.latest_year_week
-    ledger = store.read_if_exists(spark, _path(root, "load_ledger"), LEDGER_SCHEMA)
-    todo = weeks.pending_loads(s.t.extract_runs, ledger, latest).select("source", "feed", "iso_year_week").collect()
+    ledger = store.read_or_empty(spark, _path(root, "load_ledger"), LEDGER_ENTRY)
+    pending = weeks.pending_loads(s.t.extract_runs, ledger, latest)
+    if sources is not None:
+        pending = pending.where(F.col("source").isin(list(sources)))
+    todo = pending.select("source", "feed", "iso_year_week").collect()
     if todo:
+        run = 1 + (ledger.agg(F.max("run")).first()[0] or 0)
+        ranks = {r["source"]: r["source_rank"] for r in
+                 indicators.source_ranks(s.catalog).select("source", "source_rank").collect()}
         pairs = [(r["source"], r["feed"]) for r in todo]
         event_sources = sorted({src for src, feed in pairs if feed == "event_indicators"})
         drug_sources = sorted({src for src, feed in pairs if feed != "event_indicators"})
@@ -108,25 +122,32 @@ def resume_indicator_load(spark: SparkSession, folder: str, root: str,
             s.t.prescriptions.where(F.col("source").isin(drug_sources)),
             s.t.practice_usage, s.clinical_codes, s.drug_codes, params,
         ).where(_pending_feed_filter(pairs))
-        merged = indicators.merge_indicators(matches, s.catalog).withColumn(
-            "indicator_month", (F.year("indicator_date") * 100 + F.month("indicator_date")).cast("int")
-        )
-        store.append_new_rows(_path(root, "indicators"), merged, indicators.INDICATOR_KEY,
-                              partition_by=("indicator_month",))
-        ledger_rows = spark.createDataFrame(
-            [(r["source"], r["feed"], r["iso_year_week"]) for r in todo], LEDGER_SCHEMA)
-        ledger_rows.coalesce(1).write.mode("append").parquet(_path(root, "load_ledger"))
+        merged = cut_lineage(indicators.merge_indicators(matches, s.catalog, len(ranks)).withColumn(
+            "indicator_month", (F.year("indicator_date") * 100 + F.month("indicator_date")).cast("int")), "load")
+        store.append_new_rows(
+            _path(root, "indicators"), merged.drop("offers").withColumn("run", F.lit(run)),
+            indicators.INDICATOR_KEY, partition_by=("indicator_month",))
+        offered = merged.agg(*[F.count_if(indicators.offered(
+            indicators.offer_bit(ranks[source], FEEDS.index(feed)))) for source, feed in pairs]).first()
+        added = {(r["source"], r["feed"]): r["n"] for r in
+                 store.read_or_empty(spark, _path(root, "indicators"), INDICATOR_SCHEMA)
+                 .where(F.col("run") == run).groupBy("source", "feed").agg(F.count(F.lit(1)).alias("n")).collect()}
+        entries = [(run, r["source"], r["feed"], r["iso_year_week"], n, added.get((r["source"], r["feed"]), 0))
+                   for r, n in zip(todo, offered)]
+        spark.createDataFrame(entries, LEDGER_ENTRY).coalesce(1).write.mode("append").parquet(
+            _path(root, "load_ledger"))
     out = read_indicators(spark, root, latest)
     if out is None:
         out = spark.createDataFrame([], INDICATOR_SCHEMA).select(*indicators.INDICATOR_COLUMNS)
     return out
 
 
-# ---------------------------------------------------------------------------- weekly aggregate
+def indicator_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each run of the indicator load was offered and added, by source and feed."""
+    return store.read_or_empty(spark, _path(root, "load_ledger"), LEDGER_ENTRY)
 
-def _write_weeks(study: Study, target: str) -> None:
-    store.append_weeks(target, study.practice_week.drop("week_idx"))
 
+# ---------------------------------------------------------------------------- weekly aggregate
 
 def _chunks(weekset: WeekSet, size: int) -> list[WeekSet]:
     if size <= 0 or len(weekset.indices) <= size:
@@ -142,13 +163,25 @@ def aggregate_weeks(spark: SparkSession, folder: str, target: str, weekset: Week
     Weeks are independent, so chunking only bounds the patient-week rows in flight; the indicator
     table is built (or read) once and shared by every chunk.
     """
+    for rows in _week_chunks(spark, folder, weekset, params, stored_indicators):
+        store.append_weeks(target, rows)
+
+
+def compute_weeks(spark: SparkSession, folder: str, weekset: WeekSet, params: StudyParams = DEFAULT_PARAMS,
+                  stored_indicators: DataFrame | None = None) -> DataFrame:
+    """The practice-week rows of ``weekset``, materialised but not stored."""
+    return reduce(DataFrame.unionByName, _week_chunks(spark, folder, weekset, params, stored_indicators))
+
+
+def _week_chunks(spark: SparkSession, folder: str, weekset: WeekSet, params: StudyParams,
+                 stored_indicators: DataFrame | None) -> Iterator[DataFrame]:
     if not weekset.indices:
         return
     if stored_indicators is None:
         stored_indicators = Study(spark, folder, params).indicators
     for chunk in _chunks(weekset, params.weeks_per_chunk):
-        _write_weeks(Study(spark, folder, params, week_subset=chunk,
-                           stored_indicators=stored_indicators), target)
+        yield Study(spark, folder, params, week_subset=chunk,
+                    stored_indicators=stored_indicators).practice_week.drop("week_idx")
 
 
 def read_practice_weeks(spark: SparkSession, target: str) -> DataFrame:

@@ -7,6 +7,8 @@ where noted (the watermark scalar and the checkpointed code lists).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,12 @@ class Study:
     """Derived tables of one data folder for a chosen set of weeks."""
 
     def __init__(self, spark: SparkSession, folder: str, params: StudyParams = DEFAULT_PARAMS,
-                 week_subset: WeekSet | None = None, stored_indicators: DataFrame | None = None):
+                 week_subset: WeekSet | None = None, stored_indicators: DataFrame | None = None,
+                 delivered_by: dt.date | None = None):
         self.spark = spark
         self.folder = folder
         self.params = params
-        self.t = Tables(spark, folder)
+        self.t = Tables(spark, folder, delivered_by)
         self._week_subset = week_subset
         self._stored_indicators = stored_indicators
 
@@ -128,13 +131,18 @@ class Study:
             return features.review_spans(self._recent(31 * p.review_months), w)
         raise ValueError(f"no spans named {source}")
 
-    def patient_weeks(self, *sources: str) -> DataFrame:
-        """Registered patient-weeks with the features that the named ``SPAN_SOURCES`` give."""
-        return patient_weeks([self._spans(s) for s in ("registrations", *sources)], self.weeks, self.params)
+    def patient_weeks(self, *sources: str, spans: Sequence[DataFrame] = (),
+                      extra: dict[str, tuple] | None = None) -> DataFrame:
+        """Registered patient-weeks with the features that the named ``SPAN_SOURCES`` give.
 
-    def cohort_weeks(self, *sources: str) -> DataFrame:
+        ``spans`` adds tables of spans with columns of their own, which ``extra`` tells how to merge.
+        """
+        return patient_weeks([*(self._spans(s) for s in ("registrations", *sources)), *spans], self.weeks,
+                             self.params, extra)
+
+    def cohort_weeks(self, *sources: str, **more) -> DataFrame:
         """The asthma cohort's patient-weeks with the features of the named sources."""
-        return self.patient_weeks("episodes", *sources).where("prevalent")
+        return self.patient_weeks("episodes", *sources, **more).where("prevalent")
 
     @cached_property
     def anchors(self) -> DataFrame:

@@ -3,7 +3,8 @@
 Parquet has no transactions, so every writer is arranged to be safe to rerun after a failure:
 
 * ``append_new_rows`` materialises the rows whose key is not stored yet and appends only those, so
-  a rerun after a crash between the append and the ledger entry adds nothing;
+  a rerun after a crash between the append and the ledger entry adds nothing. It compares with the
+  partitions that the new rows fall in, so a weekly load does not read the years before;
 * ``append_weeks`` overwrites only the week partitions it writes (dynamic partition overwrite), so
   a stored week is never touched by a run that does not compute it;
 * ``replace_table`` writes a complete new version next to the old ones and readers take the newest
@@ -64,19 +65,27 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
+def grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt such that a table partition gets few files, each of a size that adaptive execution picks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def append_new_rows(target: str, batch: DataFrame, key: Sequence[str],
                     partition_by: Sequence[str] = ()) -> None:
     """Append the rows of ``batch`` whose ``key`` is not stored at ``target`` yet.
 
-    When rows are stored, the batch is first materialised in the checkpoint folder, so the rows
-    written are exactly the rows decided on, even though the same path is read for the anti-join.
+    Rows of one key must always fall in the same partition. When rows are stored, the batch is read
+    several times, so it should be materialised. The rows to add are written to the checkpoint folder
+    first: they are exactly the rows decided on, even though the same table is read for the anti-join.
     A first load has nothing to compare against and is written directly.
     """
     spark = batch.sparkSession
     stored = read_if_exists(spark, target, batch.schema)
     if stored is not None:
-        batch = cut_lineage(batch.join(stored.select(*key).distinct(), list(key), "left_anti"), "new-rows")
-    writer = batch.write.mode("append")
+        for column in partition_by:
+            stored = stored.where(F.col(column).isin([r[0] for r in batch.select(column).distinct().collect()]))
+        batch = cut_lineage(batch.join(stored.select(*key), list(key), "left_anti"), "new-rows")
+    writer = grouped(batch, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location(spark, target))
@@ -98,7 +107,7 @@ def replace_table(table: str, rows: DataFrame, partition_by: Sequence[str] = ())
     ``rows`` may be read from the version they replace.
     """
     path = new_version_path(table)
-    writer = rows.write.mode("errorifexists")
+    writer = grouped(rows, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -120,6 +129,12 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def compact_table(spark: SparkSession, table: str, partition_by: Sequence[str] = ()) -> str | None:
+    """Write the rows of ``table`` again in few files: many small appends slow every later read."""
+    path = location(spark, table)
+    return replace_table(table, spark.read.parquet(path), partition_by) if _has_data(spark, path) else None
+
+
 def location(spark: SparkSession, table: str) -> str:
     """Where the rows of ``table`` are: its newest finished version, or the folder itself before any."""
     return current_version(spark, table) or table

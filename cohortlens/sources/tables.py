@@ -7,7 +7,10 @@ Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "clinical_events": (
@@ -53,17 +56,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Tables whose rows say when an extract delivered them.
+DELIVERED = ("clinical_events", "prescriptions")
+
+
 class Tables:
-    """Lazily opened input tables of one data folder."""
+    """Lazily opened input tables of one data folder.
+
+    With ``delivered_by``, coded records that extracts delivered after that day are left out, as they were
+    not known then. The other tables carry no delivery date and are whole.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, delivered_by: dt.date | None = None):
         self.spark = spark
         self.folder = folder
+        self.delivered_by = delivered_by
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            table = read_table(self.spark, self.folder, name)
+            if self.delivered_by is not None and name in DELIVERED:
+                table = table.where(F.col("extract_date") <= F.lit(self.delivered_by))
+            self._cache[name] = table
         return self._cache[name]

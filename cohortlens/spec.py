@@ -53,6 +53,22 @@ PREDNISOLONE = "Prednisolone"
 ANCHOR_CATEGORIES = (EXACERBATION, PREDNISOLONE)
 ACUTE_CATEGORIES = (ADMISSION, CASUALTY)
 
+# Counts of the annual dataset, and the categories each one takes in.
+ANNUAL_COUNTS = {
+    "upper_infections": ("UpperRespiratoryInfection-WRpt",),
+    "flu_like_illnesses": ("Influenza-likeIllness-WRpt",),
+    "lower_infections": ("LowerRespiratoryTractInfection-WRpt",),
+    "exacerbations": (EXACERBATION,),
+    "reviews": (REVIEW,),
+    "plans_given": (PLAN,),
+    "plans_declined": (NO_PLAN,),
+    "admissions": (ADMISSION,),
+    "casualty_visits": (CASUALTY,),
+    "relievers": RELIEVERS,
+    "preventers": (PREVENTER,),
+    "prednisolone": (PREDNISOLONE,),
+}
+
 # Disease register group that defines the cohort.
 ASTHMA_GROUP = "asthma"
 
