@@ -25,7 +25,9 @@ from cohortlens.plans import (
     indicators,
     rates,
     ratios,
+    recall,
     refresh,
+    risk,
     weeks,
 )
 from cohortlens.plans.patient_weeks import FEATURE_COLUMNS
@@ -291,6 +293,16 @@ def annual_practice_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return annual.practice_comparison(annual_patient_dataset(spark, folder), Study(spark, folder).t.practices)
 
 
+def patient_recall_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Asthma patients with a gap in their care at the latest complete week."""
+    return recall.patient_recall_list(Study(spark, folder))
+
+
+def attack_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted risk of an asthma attack in the next 13 weeks, with the outcome as a back-test."""
+    return risk.attack_risk_scores(Study(spark, folder))
+
+
 # ---------------------------------------------------------------------------- practice-week
 
 def network_ratio_stddev(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,10 +95,9 @@ def week_span(df: DataFrame, weeks: WeekSet, lo: Column, hi: Column) -> DataFram
 
 def expand_weeks(spans: DataFrame, weeks: WeekSet) -> DataFrame:
     """One row per span and selected week index in it."""
-    out = spans.withColumn("week_idx", F.explode(F.sequence("first_week", "last_week")))
-    if not weeks.contiguous:
-        out = out.where(F.col("week_idx").isin(list(weeks.indices)))
-    return out.drop("first_week", "last_week")
+    inside = F.sequence("first_week", "last_week") if weeks.contiguous else F.filter(
+        F.array(*map(F.lit, weeks.indices)), lambda w: w.between(F.col("first_week"), F.col("last_week")))
+    return spans.withColumn("week_idx", F.explode(inside)).drop("first_week", "last_week")
 
 
 def weeks_of_day(df: DataFrame, weeks: WeekSet, day: Column, before: int, after: int) -> DataFrame:

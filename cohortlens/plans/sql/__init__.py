@@ -49,6 +49,8 @@ def expected_sql(job: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_body(_read('_' + n))}\n)" for n in order)
+    if body.startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n)"
     return f"WITH RECURSIVE {ctes}\n{body}"
 
 
