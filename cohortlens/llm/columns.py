@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z lower-cased and every other letter as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def count_words(text: Column) -> Column:
     """Number of words of a text as a long; zero for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

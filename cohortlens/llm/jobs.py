@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.collocations import collocations
 from cohortlens.llm.exact_dedup import mark_copies
 from cohortlens.llm.language import identify_languages, sample_languages
+from cohortlens.llm.license_scan import scan_licenses
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.simhash import near_copies
@@ -18,6 +20,7 @@ from cohortlens.llm.substring_dedup import drop_repeated_passages
 from cohortlens.llm.suffix_dedup import drop_earlier_strings
 from cohortlens.llm.url_filter import Rule, judge_urls
 from cohortlens.llm.vector_search import top_k
+from cohortlens.llm.whitening import fit_whitening, identity_error, whiten
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -81,6 +84,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest word pairs and triples of each language."""
+    found = collocations(read_table(spark, folder, "documents"), words=3, min_count=10, absorb_percent=50, top=2000)
+    return found.withColumnRenamed("group", "lang")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where it names them."""
+    return scan_licenses(read_table(spark, folder, "documents")).withColumnsRenamed(
+        {"n_names": "n_base", "name_labels": "base_labels"})
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, a row for each, with how well they fit."""
+    embeddings = read_table(spark, folder, "embeddings")
+    model = fit_whitening(embeddings, components=32, scale=64)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    error = identity_error(embeddings, model)
+    return whiten(embeddings, model).select(
+        "vec_id", F.lit(model.count).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+             F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth embedding."""
     return top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
