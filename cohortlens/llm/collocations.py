@@ -11,8 +11,10 @@ branch. Such unary paths are compacted into one long phrase, which tells what a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 PIECE_WORD = r"[^\x20\x09]+"
 # Scores are this many times the ratio of observed to expected occurrences, squared by parts.
 SCORE_UNIT = 1_000_000
+# Rows that a task counts in memory at a time.
+COMBINED_ROWS = 2_000_000
 
 
 def _length(phrase: Column) -> Column:
@@ -34,10 +38,31 @@ def _part(phrase: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, length), " ")
 
 
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count equal rows of a task before they are shuffled, and sort them: neighbours then share most of their text,
+    which shuffle files compress to about two thirds."""
+    def counted(part: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(part)
+        names = table.column_names
+        totals = table.group_by(names).aggregate([([], "count_all")])
+        yield from totals.sort_by([(name, "ascending") for name in names]).combine_chunks().to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= COMBINED_ROWS:
+            yield from counted(held)
+            held, rows = [], 0
+    if held:
+        yield from counted(held)
+
+
 def graph_edges(documents: DataFrame, words: int, text_column: str, group_column: str) -> DataFrame:
-    """How often each run of ``words`` words occurs in a piece: (group, phrase, f), one edge for every word.
+    """How often each run of ``words`` words occurs in a piece: (group, node, last, f), one edge for every word.
 
-    Runs cut short by the end of their piece end in empty words.
+    ``node`` has the first words and ``last`` the last one. Runs cut short by the end of their piece end in empty
+    words. Edges are dealt by their node, so that its flow is known without another shuffle.
     """
     pieces = documents.select(
         F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("group"),
@@ -46,18 +71,26 @@ def graph_edges(documents: DataFrame, words: int, text_column: str, group_column
         F.size("words") > 0)
     starts = split.select("group", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
     run = [F.coalesce(F.get("words", F.col("at") + i), F.lit("")) for i in range(words)]
-    return starts.select("group", F.concat_ws(" ", *run).alias("phrase")).groupBy("group", "phrase").agg(
-        F.count(F.lit(1)).alias("f"))
+    found = starts.select("group", F.concat_ws(" ", *run[:-1]).alias("node"), run[-1].alias("last"))
+    counted = found.mapInArrow(_combine, "group string, node string, last string, part long")
+    return counted.repartition("group", "node").groupBy("group", "node", "last").agg(F.sum("part").alias("f"))
 
 
-def phrase_counts(edges: DataFrame, words: int) -> list[DataFrame]:
-    """Occurrences of all phrases of 1, 2, ... ``words`` words: each node has the sum of what flows out."""
-    levels = [edges]
-    for _ in range(words - 1):
+def phrase_counts(edges: DataFrame, words: int, min_count: int) -> DataFrame:
+    """All phrases of up to ``words`` words that occur ``min_count`` times or more: (group, phrase, f).
+
+    Each node has the sum of what flows out of it. The empty phrase has the group's number of words.
+    """
+    levels = [edges.select("group", F.concat_ws(" ", "node", "last").alias("phrase"), "f"),
+              edges.groupBy("group", F.col("node").alias("phrase")).agg(F.sum("f").alias("f"))]
+    for _ in range(words - 2):
         levels.append(levels[-1].groupBy("group", F.regexp_replace("phrase", " [^ ]*$", "").alias("phrase")).agg(
             F.sum("f").alias("f")))
-    # Runs that end in empty words are no phrases of their length; they count for the shorter ones.
-    return [level.where("phrase <> '' AND NOT endswith(phrase, ' ')") for level in reversed(levels)]
+    total = levels[-1].groupBy("group").agg(F.sum("f").alias("f")).select("group", F.lit("").alias("phrase"), "f")
+    # Runs that end in empty words are no phrases of their length; they count for the shorter ones. The condition
+    # stands in one expression with the count: if Spark moved it before the shuffle, each level would need its own.
+    whole = F.when(~F.endswith("phrase", F.lit(" ")), F.col("f"))
+    return reduce(DataFrame.unionByName, [level.where(whole >= min_count) for level in levels]).unionByName(total)
 
 
 def unary_paths(links: DataFrame) -> DataFrame:
@@ -112,11 +145,10 @@ def collocations(
     ``und``. Repeated rows count each time. Ties go to the more frequent phrase, then by bytes. Other columns are
     ignored; without texts there are no rows.
     """
-    edges = cut_lineage(graph_edges(documents, words, text_column, group_column), "edges")
-    levels = phrase_counts(edges, words)
-    totals = edges.groupBy("group").agg(F.sum("f").alias("n"))
     # All parts of a frequent phrase are as frequent, so rarer ones are never asked for.
-    frequent = cut_lineage(reduce(DataFrame.unionByName, levels).where(F.col("f") >= min_count), "phrases")
+    frequent = cut_lineage(phrase_counts(graph_edges(documents, words, text_column, group_column), words, min_count),
+                           "phrases")
+    totals = frequent.where("phrase = ''").select("group", F.col("f").alias("n"))
 
     candidates = frequent.where(F.contains("phrase", F.lit(" ")))
     size = _length(F.col("phrase"))

@@ -11,7 +11,6 @@ order in which Spark adds them up. Only sums reach the driver; their size follow
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
@@ -191,9 +190,9 @@ def fit_whitening(embeddings: DataFrame, components: int = 32, scale: int = 64,
     count, *sums = total_over(vectors, width, scale, lambda rows: np.append(len(rows), rows.sum(axis=0))) or [0] * (width + 1)
     centre = np.array([round(Fraction(s, max(1, count))) for s in sums], np.int64)
     rest = [s - count * int(c) for s, c in zip(sums, centre)]
-    around = total_over(vectors, width, scale, lambda rows: products(rows - centre)) if width and count else []
-    covariance = np.array([float(Fraction(count * p - rest[i // width] * rest[i % width], count * count))
-                           for i, p in enumerate(around)]).reshape(math.isqrt(len(around)), -1 if around else 0)
+    around = total_over(vectors, width, scale, lambda rows: products(rows - centre)) if count else [0] * width ** 2
+    covariance = np.array([float(Fraction(count * p - rest[i // width] * rest[i % width], max(1, count * count)))
+                           for i, p in enumerate(around)]).reshape(width, width)
     values, found = leading_eigenpairs(covariance, components)
     return Whitening(scale, count, centre, np.array(rest, np.int64), values, found, float(np.trace(covariance)))
 
