@@ -59,10 +59,11 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def graph_edges(documents: DataFrame, words: int, text_column: str, group_column: str) -> DataFrame:
-    """How often each run of ``words`` words occurs in a piece: (group, node, last, f), one edge for every word.
+    """How often each run of ``words`` words occurs in a piece: (group, node, last, part), one edge for every word.
 
     ``node`` has the first words and ``last`` the last one. Runs cut short by the end of their piece end in empty
-    words. Edges are dealt by their node, so that its flow is known without another shuffle.
+    words. Edges are dealt by their node, so that its flow is known without another shuffle. They come with a
+    count for each part of the texts, still to be added up.
     """
     pieces = documents.select(
         F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("group"),
@@ -73,7 +74,7 @@ def graph_edges(documents: DataFrame, words: int, text_column: str, group_column
     run = [F.coalesce(F.get("words", F.col("at") + i), F.lit("")) for i in range(words)]
     found = starts.select("group", F.concat_ws(" ", *run[:-1]).alias("node"), run[-1].alias("last"))
     counted = found.mapInArrow(_combine, "group string, node string, last string, part long")
-    return counted.repartition("group", "node").groupBy("group", "node", "last").agg(F.sum("part").alias("f"))
+    return counted.repartition("group", "node")
 
 
 def phrase_counts(edges: DataFrame, words: int, min_count: int) -> DataFrame:
@@ -81,8 +82,11 @@ def phrase_counts(edges: DataFrame, words: int, min_count: int) -> DataFrame:
 
     Each node has the sum of what flows out of it. The empty phrase has the group's number of words.
     """
-    levels = [edges.select("group", F.concat_ws(" ", "node", "last").alias("phrase"), "f"),
-              edges.groupBy("group", F.col("node").alias("phrase")).agg(F.sum("f").alias("f"))]
+    longest = edges.groupBy("group", "node", "last").agg(F.sum("part").alias("f"))
+    # Flows ask for the last word as well, though it is never null: so both read the same shuffled rows.
+    flow = F.sum(F.when(F.col("last").isNotNull(), F.col("part")))
+    levels = [longest.select("group", F.concat_ws(" ", "node", "last").alias("phrase"), "f"),
+              edges.groupBy("group", F.col("node").alias("phrase")).agg(flow.alias("f"))]
     for _ in range(words - 2):
         levels.append(levels[-1].groupBy("group", F.regexp_replace("phrase", " [^ ]*$", "").alias("phrase")).agg(
             F.sum("f").alias("f")))
