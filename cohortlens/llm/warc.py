@@ -21,10 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.S | re.I)
+HIDDEN = re.compile(r"<!--|<(?:script|style|template|noscript)\b", re.I)
+HEAD = re.compile(r"<head\b", re.I)
+TITLE = re.compile(r"<title\b", re.I)
+ANCHOR = re.compile(r"<a\b", re.I)
+HREF = re.compile(r"""[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|"
                    r"blockquote|pre|form|main|aside|hr|dd|dt|dl)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
@@ -46,17 +47,52 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, chr(10).join(parts))}>"
 
 
+def closing(opening: str) -> re.Pattern[str]:
+    """What ends the markup that starts like this."""
+    return re.compile("-->" if opening == "<!--" else rf"</{opening[1:]}\s*>", re.I)
+
+
+def cut(page: str, openings: re.Pattern[str]) -> str:
+    """The page with a space in place of each element that starts so; those that nothing closes stay.
+
+    One pass forward: a closing tag that is missing once is not looked for again.
+    """
+    kept, start, place, unclosed = [], 0, 0, set()
+    while found := openings.search(page, place):
+        place, name = found.end(), found[0].lower()
+        end = None if name in unclosed else closing(name).search(page, place)
+        if end:
+            kept.append(page[start:found.start()])
+            start = place = end.end()
+        else:
+            unclosed.add(name)
+    return " ".join([*kept, page[start:]])
+
+
+def page_title(page: str) -> str | None:
+    """The text of the page's first title, if it has one."""
+    found = TITLE.search(page)
+    start = page.find(">", found.end()) + 1 if found else 0
+    end = closing("<title").search(page, start) if start else None
+    return html.unescape(page[start:end.start()]).strip() if end else None
+
+
 def page_text(page: str) -> str:
     """The text of an HTML page: one line for each block, without scripts, styles and markup."""
-    body = HIDDEN.sub(" ", HEAD.sub(" ", page))
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", BLANKS.sub(" ", body.replace("\n", " ")))))
+    body = BLANKS.sub(" ", cut(cut(page, HEAD), HIDDEN).replace("\n", " "))
+    # Behind the last ">" no tag ends, so none is looked for there.
+    end = body.rfind(">") + 1
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", body[:end])) + body[end:])
     return LINES.sub("\n", BLANKS.sub(" ", text)).strip()
 
 
 def page_links(page: str, base: str) -> list[dict[str, str]]:
     """The page's links in order, each resolved against the page's address where that is possible."""
     links = []
-    for match in LINK.finditer(HIDDEN.sub(" ", page)):
+    for anchor in ANCHOR.split(cut(page, HIDDEN))[1:]:
+        match = HREF.match(anchor)
+        if not match:
+            continue
         target = html.unescape(next(g for g in match.groups() if g is not None)).strip()
         try:
             links.append({"href": target, "url": urljoin(base, target)})
@@ -73,18 +109,19 @@ def derive_records(responses: DataFrame) -> DataFrame:
     null header map as no headers; a null record_id gives a null ``refers_to``. Repeated responses
     give repeated records. ``content_length`` and ``block_digest`` are of the record's own content in
     UTF-8. An optional column payload_digest has the digests of the archived payloads, which are kept as
-    they are; where it is missing or null, the digest is that of the decoded page in UTF-8.
+    they are; where it is missing or null, the digest is that of the decoded page in UTF-8. Pages are read whole, in time that
+    grows with their length, broken markup included. An empty table gives no rows.
     """
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             records = []
             for source, uri, date, status, headers, payload, archived in batch.itertuples(index=False, name=None):
                 page, uri = payload or "", uri or ""
-                of_payload, title = archived or digest(page.encode()), TITLE.search(page)
+                of_payload = archived or digest(page.encode())
                 headers = dict(headers) if headers is not None else {}
                 metadata = json.dumps({
                     "status": None if pd.isna(status) else int(status), "headers": headers,
-                    "title": html.unescape(title[1]).strip() if title else None,
+                    "title": page_title(page),
                     "links": page_links(page, uri)}, ensure_ascii=False, sort_keys=True)
                 for kind, content_type, content in (
                         ("metadata", "application/json", metadata),

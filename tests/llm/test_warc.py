@@ -1,10 +1,11 @@
 import base64
 import hashlib
 import json
+import time
 
 from pyspark.sql import functions as F
 
-from cohortlens.llm.warc import archive, derive_records, page_text, read_records
+from cohortlens.llm.warc import archive, derive_records, page_links, page_text, page_title, read_records
 
 SCHEMA = "record_id string, target_uri string, date string, status int, headers map<string,string>, payload string, content string"
 # A made-up page for the test.
@@ -63,3 +64,20 @@ def test_no_rows(spark):
 def test_text_of_broken_markup():
     assert page_text("") == "" and page_text("<p>a<p>b</div") == "a\nb</div"
     assert page_text("a" * 100_000 + "<" * 1000) == "a" * 100_000 + "<" * 1000
+
+
+def test_markup_that_nothing_closes():
+    assert page_text("<p>a<script>b<!-- c <i>d</i>") == "abd"
+    assert page_text("a<!-- b --><script>c<script>d</script>e") == "a e"
+    assert page_links("<a href='x'<a <a title=1 href=y", "http://h/") == [
+        {"href": "x", "url": "http://h/x"}, {"href": "y", "url": "http://h/y"}]
+    assert page_title("<title>a") is page_title("<title") is page_title("") is None
+    assert page_title("<TITLE lang=en> a &lt; b </title ><title>c</title>") == "a < b"
+
+
+def test_long_broken_pages_take_little_time():
+    start = time.monotonic()
+    for part in ("<script>", "<!--", "<head ", "<p ", "<a ", "<a href=\"", "<a href='\"", "<title>", "<title ", "< ", "</script "):
+        page = part * (1_000_000 // len(part))
+        page_text(page), page_links(page, "http://h/"), page_title(page)
+    assert time.monotonic() - start < 60
