@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 # Texts are encoded in pieces of this many bytes, so that the dictionary helps along the whole text.
 PIECE_BYTES = 4096
+RANKED_FOR_EACH_DRAWN = 4
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,27 @@ def sample_languages(
 ) -> LanguageSamples:
     """Draw the dictionaries' text from labelled documents.
 
-    At most ``documents_per_language`` documents of each language give at most
-    ``characters_per_document`` characters each, so the sample stays small for a corpus of any size.
-    Documents are taken in the order of a hash of their text, which is the same in every run. Rows
-    without a text or language are ignored.
+    At most ``documents_per_language`` documents of each language give one passage of at most
+    ``characters_per_document`` characters each, so the sample stays small for a corpus of any size. A
+    hash of the text decides which documents are drawn and where in the text the passage starts, so all
+    parts of all texts can be drawn, and every run draws the same. Rows without a text or language are
+    ignored.
     """
     text = F.col(text_column)
-    rows = labelled.select(
-        F.col(language_column).alias("language"),
-        F.substring(text, 1, characters_per_document).alias("piece"),
-        F.xxhash64(text).alias("order"),
-    ).where("language IS NOT NULL AND piece IS NOT NULL AND piece <> ''").distinct()
+    # The hash as a place from 0 to 1.
+    order = F.shiftrightunsigned(F.xxhash64(text), 1) / float(1 << 63)
+    rows = labelled.where(F.col(language_column).isNotNull() & (text != "")).select(
+        F.col(language_column).alias("language"), text.alias("text"), order.alias("order"))
+    # Only texts with a small hash are ranked: a few times as many as are drawn, however large the language.
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("order").alias("texts"))
+    few = rows.join(F.broadcast(sizes), "language").where(
+        F.col("order") * F.col("texts") < RANKED_FOR_EACH_DRAWN * documents_per_language)
+    starts = F.length("text") - characters_per_document + 1
+    start = 1 + F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(starts, F.lit(1)))
+    pieces = few.select("language", "order", F.substring(
+        F.col("text"), start.cast("int"), F.lit(characters_per_document)).alias("piece")).distinct()
     rank = F.row_number().over(Window.partitionBy("language").orderBy("order", "piece"))
-    drawn = (rows.withColumn("rank", rank).where(F.col("rank") <= documents_per_language)
+    drawn = (pieces.withColumn("rank", rank).where(F.col("rank") <= documents_per_language)
              .orderBy("language", "rank").collect())
     texts: dict[str, list[str]] = {}
     for row in drawn:
@@ -96,7 +105,8 @@ def identify_languages(
     letter, or samples without a language; ``score`` (0 to 1) is the margin by which the winning
     encoding is smaller than the runner-up's. ``rejected`` marks ``und`` and margins below
     ``smallest_margin``. Only the text decides; ties go to the first language by name. Columns of
-    the documents named like a new one are replaced; repeated rows stay repeated.
+    the documents named like a new one are replaced; repeated rows stay repeated. Long texts are read whole;
+    an empty table gives no rows.
     """
     @F.pandas_udf("lang_pred string, score double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
