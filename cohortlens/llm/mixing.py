@@ -20,8 +20,9 @@ from cohortlens.session import cut_lineage
 
 # Documents of one source and length are ranked in hash ranges of about this many.
 DOCUMENTS_PER_RANGE = 10_000
-# Words that the exact fit may take back from the proportional pick, to have room to combine lengths.
-FIT_WORDS = 4096
+# The exact fit takes back as many words from the proportional pick as this many of the longest documents have,
+# to have room to combine lengths.
+FIT_DOCUMENTS = 16
 
 
 def share_budget(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -45,6 +46,40 @@ def share_budget(sizes: Sequence[int], weights: Sequence[float], share: float, m
     return targets
 
 
+def fill_exactly(lengths: np.ndarray, counts: np.ndarray, room: int) -> np.ndarray:
+    """How many documents of each length fill the room best without exceeding it: a bounded knapsack.
+
+    For each sum of words that can be reached, only the last length used and how often are kept.
+    """
+    taken = np.zeros(len(lengths), dtype=np.int64)
+    usable = [i for i in np.argsort(-lengths, kind="stable") if counts[i] > 0 and lengths[i] <= room]
+    last, uses = np.full(room + 1, -1, dtype=np.int32), np.zeros(room + 1, dtype=np.int32)
+    reached = np.zeros(room + 1, dtype=bool)
+    reached[0] = True
+    # No sum can come closer than the greatest multiple of the lengths' common divisor.
+    best = room - room % int(np.gcd.reduce(lengths[usable])) if usable else 0
+    for i in usable:
+        if reached[best]:
+            break
+        step = int(lengths[i])
+        # In a column, sums differ by the length: each is reached from the nearest one above that was reached.
+        grid = np.zeros(-(-(room + 1) // step) * step, dtype=bool)
+        grid[:room + 1] = reached
+        grid = grid.reshape(-1, step)
+        rows = np.arange(len(grid), dtype=np.int32)[:, None]
+        steps = rows - np.maximum.accumulate(np.where(grid, rows, np.int32(-(1 << 30))), axis=0)
+        steps = steps.ravel()[:room + 1]
+        new = ~reached & (steps > 0) & (steps <= counts[i])
+        last[new], uses[new] = i, steps[new]
+        reached |= new
+    words = int(np.flatnonzero(reached)[-1])
+    while words:
+        i, n = last[words], uses[words]
+        taken[i] += n
+        words -= int(n) * int(lengths[i])
+    return taken
+
+
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come closest to the budget.
 
@@ -60,30 +95,12 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
         more = min(int(counts[i] - taken[i]), left // int(lengths[i]))
         taken[i] += more
         left -= more * int(lengths[i])
+    room = FIT_DOCUMENTS * int(lengths.max())
     for i in np.argsort(lengths, kind="stable"):
-        back = min(int(taken[i]), max(0, (FIT_WORDS - left)) // int(lengths[i]))
+        back = min(int(taken[i]), -(min(0, left - room) // int(lengths[i])))
         taken[i] -= back
         left += back * int(lengths[i])
-    # used[k][w]: documents of the k-th length in the first way found to reach w words; -1: none.
-    small = np.flatnonzero((lengths <= left) & (counts > taken))
-    reach = np.zeros(left + 1, dtype=bool)
-    reach[0] = True
-    used = []
-    for i in small:
-        step, most = int(lengths[i]), int(counts[i] - taken[i])
-        uses = np.where(reach, 0, -1)
-        for start in range(step, left + 1, step):
-            here, before = uses[start:start + step], uses[start - step:start][: left + 1 - start]
-            grow = (here < 0) & (before >= 0) & (before < most)
-            here[grow] = before[grow] + 1
-        used.append(uses)
-        reach = uses >= 0
-        if reach[left]:
-            break
-    words = int(np.flatnonzero(reach)[-1])
-    for i, uses in zip(reversed(small[: len(used)]), reversed(used)):
-        taken[i] += uses[words]
-        words -= int(uses[words]) * int(lengths[i])
+    taken += fill_exactly(lengths, counts - taken, left)
     gap = budget - int((lengths * taken).sum())
     over = np.where(counts > taken, np.abs(lengths - gap), gap)
     if gap and over.min() < gap:  # one document too many comes closer than one too few

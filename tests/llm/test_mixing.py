@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import mixing
-from cohortlens.llm.mixing import fit_lengths, mix_sources, share_budget
+from cohortlens.llm.mixing import fill_exactly, fit_lengths, mix_sources, share_budget
 
 
 def test_words_come_near_each_target(odd_documents, some_documents):
@@ -53,3 +53,22 @@ def test_lengths_fit_the_budget_exactly_where_they_can():
         budget = int((lengths * counts).sum() * share)
         taken = fit_lengths(lengths, counts, budget)
         assert (0 <= taken).all() and (taken <= counts).all() and (taken * lengths).sum() == budget
+
+
+def test_long_documents_are_combined_too():
+    lengths, counts = np.array([5000, 7000]), np.array([10, 10])
+    assert fit_lengths(lengths, counts, 21_000).tolist() == [0, 3]
+    assert (fit_lengths(lengths * 1000, counts, 21_000_000) * lengths).sum() == 21_000
+
+
+def test_rooms_are_filled_as_well_as_by_trying_everything():
+    random = np.random.default_rng(1)
+    for _ in range(200):
+        lengths = np.unique(random.integers(1, 40, 4)) * random.integers(1, 3)
+        counts, room = random.integers(0, 4, len(lengths)), int(random.integers(0, 200))
+        sums = {0}
+        for n, count in zip(lengths, counts):
+            sums = {s + k * int(n) for s in sums for k in range(count + 1)}
+        taken = fill_exactly(lengths, counts, room)
+        assert (0 <= taken).all() and (taken <= counts).all()
+        assert (taken * lengths).sum() == max(s for s in sums if s <= room)
