@@ -2,7 +2,8 @@
 
 Stages run in order; each takes (spark, docs, folder), works on all documents that the one before kept,
 and returns documents again, except for the last, which returns packed pieces. ``run`` writes each
-stage's result as Parquet to the shared checkpoint folder and reads it back for the next.
+stage's result as Parquet to the shared checkpoint folder and reads it back for the next. Texts are read
+whole, whatever their length; stages pass on columns they do not know, and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -20,18 +21,20 @@ from cohortlens.session import cut_lineage
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; the others go."""
+    """Documents whose language can be told; the others go, those without a text or letter among them."""
     samples = sample_languages(docs.where(~held_out()))
-    return identify_languages(docs, samples).where("NOT rejected").select(docs.columns)
+    # Packed into one column, the documents' own columns cannot clash with those of the decision.
+    packed = docs.select("text", F.struct(*docs.columns).alias("__document"))
+    return identify_languages(packed, samples).where("NOT rejected").select("__document.*")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text: the one with the largest id."""
+    """One document of each text: the one with the largest id. A null text counts as empty."""
     return drop_copies(docs, keep="largest")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies: the one with the smallest id; null ids come last."""
     return drop_near_copies(docs, words_per_shingle=3, distance=3)
 
 
@@ -48,7 +51,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of 2,048 tokens."""
+    """Every document's pieces and their places in sequences of 2,048 tokens; repeated rows are packed each."""
     return pack_documents(docs, capacity=2048)
 
 
