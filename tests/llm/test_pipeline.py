@@ -24,3 +24,10 @@ def test_stages_keep_the_documents_columns(spark, odd_documents, some_documents)
             before = after
         packed = corpus_pipeline.STAGES[-1][1](spark, before, "")
         assert packed.select("doc_id").distinct().count() == before.select("doc_id").distinct().count()
+
+
+def test_columns_named_like_those_of_a_decision_stay(spark, some_documents):
+    docs = some_documents.withColumns({c: F.lit("old") for c in ("score", "rejected", "lang_pred")})
+    after = corpus_pipeline.language_id(spark, docs, "")
+    assert after.columns == docs.columns and after.count() > 100
+    assert after.select("score", "rejected", "lang_pred").distinct().collect() == [("old", "old", "old")]
