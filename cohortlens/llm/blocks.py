@@ -8,6 +8,7 @@ over the documents. Blocks follow from the documents alone. A lost executor's bl
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,30 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import shuffle_width, whole_text
+from cohortlens.llm.columns import whole_text
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 SECOND_MULTIPLIER = 0xC2B2AE3D27D4EB4F  # for a second hash where 64 bits are too few
+# A task needs about 20 bytes of memory for each byte of its block; larger executors can take larger blocks.
+BLOCK_BYTES = 16 << 20
+# Text for each row that blocks exchange, as long as they are smaller than they may be.
+BYTES_PER_ROW = 256 << 10
 
 
-def text_blocks(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(block, id, text) with two blocks for each shuffle partition; null texts are empty."""
+def count_blocks(documents: DataFrame, text_column: str, block_bytes: int) -> int:
+    """How many blocks the texts make, which depends on their bytes alone.
+
+    Every block sends a row to every part, and there are as many parts as blocks. Blocks therefore grow with
+    the root of the corpus, so that rows grow in proportion to it, until a block has ``block_bytes``.
+    """
+    size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    return max(1, ceil(size / block_bytes), isqrt(size // BYTES_PER_ROW))
+
+
+def text_blocks(documents: DataFrame, id_column: str, text_column: str, blocks: int) -> DataFrame:
+    """(block, id, text) with documents dealt to this many blocks; null texts are empty."""
     rows = documents.select(F.col(id_column).alias("id"), whole_text(F.col(text_column)).alias("text"))
-    return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(2 * shuffle_width(documents))).cast("int")
-                       .alias("block"), "id", "text")
+    return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block"), "id", "text")
 
 
 class Block:

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.blocks import (
-    KEY_SCHEMA, MULTIPLIER, SECOND_MULTIPLIER, Block, all_places, covered, inner_starts, mixed,
-    pack_keys, repeated, rolling_hashes, shared_elsewhere, text_blocks)
-from cohortlens.llm.columns import shuffle_width
+    BLOCK_BYTES, KEY_SCHEMA, MULTIPLIER, SECOND_MULTIPLIER, Block, all_places, count_blocks, covered, inner_starts,
+    mixed, pack_keys, repeated, rolling_hashes, shared_elsewhere, text_blocks)
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every remainder by 21 is a difference of two of these
@@ -86,6 +85,7 @@ def drop_repeated_passages(
     window: int = 35,
     id_column: str = "doc_id",
     text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each document without the words of any ``window`` consecutive words that occur twice.
 
@@ -93,13 +93,15 @@ def drop_repeated_passages(
     all its occurrences are removed, and windows are judged on the input. Returns (``id_column``,
     n_words, n_removed, kept_text), the kept words joined by single spaces. Words are split at spaces
     and ASCII control blanks and compared as they are, by two 64-bit hashes. A null text has no words. A
-    repeated row repeats all its windows. ``window`` must be at least 21. Other columns are ignored.
+    repeated row repeats all its windows. ``window`` must be at least 21. Other columns are ignored;
+    an empty table gives no rows. A task holds about ``block_bytes`` of text, or one document where that is longer,
+    and about 20 times as much for its search; the result does not depend on it.
     """
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"window must be at least {PERIOD} words")
-    parts = shuffle_width(documents)
-    texts = text_blocks(documents, id_column, text_column)
+    parts = count_blocks(documents, text_column, block_bytes)
+    texts = text_blocks(documents, id_column, text_column, parts)
 
     def send_anchors(rows: pa.Table) -> pa.Table:
         block = Block(rows)

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import (
-    MULTIPLIER, SECOND_MULTIPLIER, Block, covered, dealt, equal_groups, first_equal, inner_starts, mixed,
-    rolling_hashes, runs, squeeze, table, text_blocks, unsqueeze)
-from cohortlens.llm.columns import shuffle_width
+    BLOCK_BYTES, MULTIPLIER, SECOND_MULTIPLIER, Block, count_blocks, covered, dealt, equal_groups, first_equal,
+    inner_starts, mixed, rolling_hashes, runs, squeeze, table, text_blocks, unsqueeze)
 
 SHORTEST = 25
 SLICE = 1 << 15
@@ -194,6 +193,7 @@ def drop_earlier_strings(
     length: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each document without the bytes of any ``length``-byte string that an earlier document has.
 
@@ -201,12 +201,14 @@ def drop_earlier_strings(
     the input, overlaps count, and matches never cross documents. Returns (``id_column``, n_bytes,
     n_removed, n_spans, kept): ``n_spans`` counts the maximal removed runs, and ``kept`` has the remaining
     bytes, which need not be whole characters. A null text is empty. Rows that repeat an id do not remove
-    each other's strings. ``length`` must be at least 25. Other columns are ignored.
+    each other's strings. ``length`` must be at least 25. Other columns are ignored; an empty table gives no
+    rows. A task holds about ``block_bytes`` of text, or one document where that is longer, and about 20 times
+    as much for its search; the result does not depend on it.
     """
     if length < SHORTEST:
         raise ValueError(f"length must be at least {SHORTEST} bytes")
-    parts = 2 * shuffle_width(documents)
-    texts = text_blocks(documents.withColumn(id_column, F.col(id_column).cast("long")), id_column, text_column)
+    parts = count_blocks(documents, text_column, block_bytes)
+    texts = text_blocks(documents.withColumn(id_column, F.col(id_column).cast("long")), id_column, text_column, parts)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)

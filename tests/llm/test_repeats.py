@@ -6,12 +6,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm.blocks import (
-    Block, first_equal, pack_keys, repeated, rolling_hashes, shared_places, squeeze, unsqueeze)
+    Block, count_blocks, first_equal, pack_keys, repeated, rolling_hashes, shared_places, squeeze, unsqueeze)
 from cohortlens.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
 from cohortlens.llm.suffix_dedup import Stretches, compare, drop_earlier_strings
 
+# Small enough for the tests' documents to make many blocks.
+BLOCK_BYTES = 10_000
+
 
 def ordered(rows):
     return sorted((tuple(r) for r in rows), key=str)
@@ -47,7 +51,8 @@ def without_repeats(documents, n):
 @pytest.mark.parametrize("length", [50, 33])
 def test_earlier_strings(odd_documents, some_documents, length):
     for documents in (odd_documents, some_documents):
-        got = [(*r[:4], bytes(r.kept)) for r in drop_earlier_strings(documents, length).collect()]
+        got = [(*r[:4], bytes(r.kept)) for r in drop_earlier_strings(
+            documents, length, block_bytes=BLOCK_BYTES).collect()]
         wanted = list(without_earlier(documents, length))
         assert ordered(got) == ordered(wanted)
         assert any(r[2] for r in wanted)
@@ -64,7 +69,7 @@ def frequent_passage(copies):
 
 def test_earlier_strings_of_a_frequent_passage(spark):
     documents = spark.createDataFrame(frequent_passage(150), "doc_id long, text string")
-    got = [(*r[:4], bytes(r.kept)) for r in drop_earlier_strings(documents).collect()]
+    got = [(*r[:4], bytes(r.kept)) for r in drop_earlier_strings(documents, block_bytes=2000).collect()]
     assert ordered(got) == ordered(without_earlier(documents, 50))
 
 
@@ -87,11 +92,27 @@ def test_a_frequent_passage_costs_each_block_one_entry():
     assert max(largest_parts(2000)) < 0.05
 
 
+def test_blocks_follow_from_the_text_alone(spark, some_documents):
+    """More shuffle partitions do not make more rows to exchange, and rows grow no faster than the text."""
+    size = sum(len((r.text or "").encode()) for r in some_documents.collect())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for width in ("3", "300"):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            assert count_blocks(some_documents, "text", BLOCK_BYTES) == -(-size // BLOCK_BYTES) > 10
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    blocks = [count_blocks(spark.range(n).select(F.lit("x" * (1 << 20)).alias("text")), "text", 64 << 20)
+              for n in (100, 400)]
+    assert blocks == [20, 40]
+
+
 @pytest.mark.parametrize("window", [35, 21])
 def test_repeated_passages(odd_documents, some_documents, window):
     for documents in (odd_documents, some_documents):
         wanted = list(without_repeats(documents, window))
-        assert ordered(drop_repeated_passages(documents, window).collect()) == ordered(wanted)
+        got = drop_repeated_passages(documents, window, block_bytes=BLOCK_BYTES).collect()
+        assert ordered(got) == ordered(wanted)
         assert any(r[2] for r in wanted)
 
 
