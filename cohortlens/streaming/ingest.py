@@ -7,9 +7,10 @@ location neither loses nor repeats rows:
 * ``stream_indicators``: one streaming aggregation per indicator key keeps the winning row
   (earliest source, then feed, then least age) as ``min(struct(...))``; a row of an earlier source
   that arrives late simply replaces the stored winner.
-* ``stream_weekly_counts``: one streaming aggregation per (practice, ISO week, category, patient)
-  keeps that patient's indicator days of the week (at most seven). Each micro-batch then emits the
-  new totals of the weeks it touched, so late rows produce an updated week row.
+* ``stream_weekly_counts``: one streaming aggregation per (practice, ISO week, category) and slice of its
+  patients keeps who had an indicator on which day. Each micro-batch emits the new totals of the slices it
+  touched, so late rows produce an updated row. No patient is in two slices, so a week's totals are the
+  sums over its slices, and a large practice's state is spread over several tasks.
 
 Each micro-batch's updated keys are written by ``foreachBatch`` into a changelog partitioned by
 batch id; rewriting a replayed batch overwrites its own partition only, so the sink is idempotent.
@@ -33,11 +34,11 @@ COUNT_KEY = ["practice_id", "iso_year", "iso_week", "category"]
 # Changelogs, one partition per micro-batch.
 INDICATOR_CHANGES = ("practice_id string, patient_id bigint, indicator_date date, category string, age int, "
                      "kind string, source string, source_type string, batch_id bigint")
-PATIENT_CHANGES = ("practice_id string, iso_year int, iso_week int, category string, patient_id bigint, "
-                   "days int, batch_id bigint")
-WEEK_CHANGES = ("practice_id string, iso_year int, iso_week int, category string, indicator_rows bigint, "
+WEEK_CHANGES = ("practice_id string, iso_year int, iso_week int, category string, slice int, indicator_rows bigint, "
                 "patients bigint, batch_id bigint")
 
+# Parts into which each practice's patients are dealt. A stream must keep the number it started with.
+PATIENT_SLICES = 16
 # Files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
 
@@ -67,23 +68,6 @@ def _read_changes(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if rows is None else rows
 
 
-def _weekly_writer(spark: SparkSession, root: str):
-    """Log the patients a micro-batch changed, then the new totals of their weeks."""
-    log_patients = _changelog_writer(f"{root}/weekly_count_changes")
-    log_weeks = _changelog_writer(f"{root}/weekly_counts")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log_patients(batch, batch_id)
-        changes = _read_changes(spark, f"{root}/weekly_count_changes", PATIENT_CHANGES).where(
-            F.col("batch_id") <= batch_id)
-        touched = changes.where(F.col("batch_id") == batch_id).select(*COUNT_KEY).distinct()
-        latest = changes.join(touched, COUNT_KEY, "left_semi").groupBy(*COUNT_KEY, "patient_id").agg(
-            F.max_by("days", "batch_id").alias("days"))
-        log_weeks(latest.groupBy(*COUNT_KEY).agg(
-            F.sum("days").cast("long").alias("indicator_rows"), F.count(F.lit(1)).alias("patients")), batch_id)
-    return write
-
-
 def _matches(study: Study, events: DataFrame, rx: DataFrame) -> DataFrame:
     usage = study.t.practice_usage
     return indicators.event_matches(events, usage, study.clinical_codes).unionByName(
@@ -137,21 +121,25 @@ def stream_weekly_counts(spark: SparkSession, study: Study, events_path: str, rx
         iso_year(F.col("indicator_date")).alias("iso_year"),
         iso_week(F.col("indicator_date")).alias("iso_week"),
     )
-    days = rows.groupBy(*COUNT_KEY, "patient_id").agg(
-        F.size(F.collect_set("indicator_date")).alias("days")
-    )
-    query = (days.writeStream.outputMode("update")
+    slice_ = F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_SLICES)).cast("int").alias("slice")
+    seen = rows.groupBy(*COUNT_KEY, slice_).agg(
+        F.collect_set(F.struct("patient_id", "indicator_date")).alias("seen"))
+    totals = seen.select(
+        *COUNT_KEY, "slice", F.size("seen").cast("long").alias("indicator_rows"),
+        F.size(F.array_distinct("seen.patient_id")).cast("long").alias("patients"))
+    query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", f"{root}/_checkpoints/weekly_counts")
-             .foreachBatch(_weekly_writer(spark, root))
+             .foreachBatch(_changelog_writer(f"{root}/weekly_counts"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Newest totals of each practice, week and category."""
-    updates = _read_changes(spark, f"{root}/weekly_counts", WEEK_CHANGES)
-    return updates.groupBy(*COUNT_KEY).agg(
-        F.max_by(F.struct("indicator_rows", "patients"), "batch_id").alias("r")).select(*COUNT_KEY, "r.*")
+    """Totals of each practice, week and category: the sums of its slices' newest rows."""
+    newest = _read_changes(spark, f"{root}/weekly_counts", WEEK_CHANGES).groupBy(*COUNT_KEY, "slice").agg(
+        F.max_by(F.struct("indicator_rows", "patients"), "batch_id").alias("r"))
+    return newest.groupBy(*COUNT_KEY).agg(
+        F.sum("r.indicator_rows").alias("indicator_rows"), F.sum("r.patients").alias("patients"))
 
 
 def stream_indicator_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:

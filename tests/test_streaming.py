@@ -52,13 +52,15 @@ def test_weekly_counts_stream_matches_indicator_table(spark, tiny, scratch):
     root = f"{scratch}/counts"
     streams.stream_weekly_counts(spark, study, events + "/*", rx + "/*", root)
     first = streams.current_weekly_counts(spark, root)
-    before = {tuple(r)[:4]: tuple(r)[4:] for r in first.collect()}
+    columns = [*streams.COUNT_KEY, "slice", "indicator_rows", "patients"]
+    before = {tuple(r)[:5]: tuple(r)[5:] for r in spark.read.parquet(f"{root}/weekly_counts").select(columns).collect()}
+    assert {k[:4] for k in before} == {tuple(r)[:4] for r in first.collect()}
     # Records of the same weeks arrive late, after a restart.
     _split_by_source(spark, tiny, "clinical_events", f"{scratch}/in/events", order[1:])
     _split_by_source(spark, tiny, "prescriptions", f"{scratch}/in/rx", order[1:])
     streams.stream_weekly_counts(spark, study, events + "/*", rx + "/*", root)
-    emitted = spark.read.parquet(f"{root}/weekly_counts").where("batch_id > 0").select(first.columns).collect()
-    assert any(tuple(r)[:4] in before and before[tuple(r)[:4]] != tuple(r)[4:] for r in emitted)
+    emitted = spark.read.parquet(f"{root}/weekly_counts").where("batch_id > 0").select(columns).collect()
+    assert any(tuple(r)[:5] in before and before[tuple(r)[:5]] != tuple(r)[5:] for r in emitted)
     got = streams.current_weekly_counts(spark, root)
     ind = study.indicators.select(
         "practice_id", "patient_id", "category",
