@@ -18,8 +18,10 @@ from cohortlens.plans import (
     annual,
     approx,
     audits,
+    code_impact,
     codelists,
     cohort,
+    controls,
     corrections,
     episodes,
     indicators,
@@ -28,6 +30,8 @@ from cohortlens.plans import (
     recall,
     refresh,
     risk,
+    self_controlled,
+    surveillance,
     weeks,
 )
 from cohortlens.plans.patient_weeks import FEATURE_COLUMNS
@@ -90,6 +94,11 @@ def build_code_lists(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.build_code_lists(spark, folder, scratch_path(spark, "code-lists"))
 
 
+def code_change_impact(spark: SparkSession, folder: str, proposed: DataFrame | None = None) -> DataFrame:
+    """Codes that changed rules would add or remove, with the indicators and patients that changes."""
+    return code_impact.code_change_impact(Study(spark, folder), proposed)
+
+
 # ---------------------------------------------------------------------------- calendar, control
 
 def latest_complete_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +312,21 @@ def attack_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return risk.attack_risk_scores(Study(spark, folder))
 
 
+def weekly_respiratory_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rates of respiratory infections by age band, with an alert when unusually high for the season."""
+    return surveillance.weekly_respiratory_report(Study(spark, folder))
+
+
+def attacks_after_infection(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times likelier an asthma attack is in the four weeks after each kind of infection."""
+    return self_controlled.attacks_after_infection(Study(spark, folder))
+
+
+def matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients with new asthma, each with up to four patients without asthma to compare with."""
+    return controls.matched_controls(Study(spark, folder))
+
+
 # ---------------------------------------------------------------------------- practice-week
 
 def network_ratio_stddev(spark: SparkSession, folder: str) -> DataFrame:

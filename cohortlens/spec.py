@@ -53,6 +53,9 @@ PREDNISOLONE = "Prednisolone"
 ANCHOR_CATEGORIES = (EXACERBATION, PREDNISOLONE)
 ACUTE_CATEGORIES = (ADMISSION, CASUALTY)
 
+# Categories of respiratory infection, in the order reports list them.
+INFECTIONS = ("UpperRespiratoryInfection-WRpt", "Influenza-likeIllness-WRpt", "LowerRespiratoryTractInfection-WRpt")
+
 # Counts of the annual dataset, and the categories each one takes in.
 ANNUAL_COUNTS = {
     "upper_infections": ("UpperRespiratoryInfection-WRpt",),
