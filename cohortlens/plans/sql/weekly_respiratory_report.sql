@@ -9,7 +9,7 @@ ill AS (
   FROM indicators
 ),
 rated AS (
-  SELECT iso_year, iso_week, week_start, k.infection, b.age_band, count(*) AS patients, count(i.category) AS cases,
+  SELECT p.iso_year, p.iso_week, p.week_start, k.infection, b.age_band, count(*) AS patients, count(i.category) AS cases,
          count(i.category) * 100000.0::DOUBLE / count(*) AS rate
   FROM people p
   CROSS JOIN (VALUES ('UpperRespiratoryInfection-WRpt'), ('Influenza-likeIllness-WRpt'),
