@@ -37,7 +37,7 @@ def test_expanded_weeks_are_not_shuffled_before_practices_are_counted(spark, stu
         for k, v in before.items():
             spark.conf.set(k, v)
     # Two shuffles of practice-weeks; all others are keyed by the patient alone.
-    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    keys = re.findall(r"Exchange (?:hash|range)partitioning\((.*?), \d+\)", plan)
     assert [k for k in keys if "week_idx" in k and "patient_id" in k] == []
     assert len([k for k in keys if "week_idx" in k]) == 2 and len(keys) == 7
     assert "SortAggregate" not in plan and "Join" not in plan
