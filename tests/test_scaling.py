@@ -1,8 +1,13 @@
 """Work per task stays bounded when tables grow."""
 
+import datetime as dt
+
+import pytest
+
 from cohortlens.operators.temporal import WeekSet
-from cohortlens.plans import patient_weeks, rates
-from cohortlens.spec import COUNT_COLUMNS
+from cohortlens.plans import aggregate, cohort, features, patient_weeks, rates
+from cohortlens.plans.study import Study
+from cohortlens.spec import COUNT_COLUMNS, PLAN, PREDNISOLONE, PREVENTER, RELIEVERS, REVIEW
 
 WEEKS = WeekSet.between(202001, 202010)
 
@@ -32,3 +37,44 @@ def test_rates_are_worked_out_by_many_tasks(spark):
         {"task": "approx_count_distinct", "*": "count"}).collect()
     assert len(tasks) == 42 and {r["count(1)"] for r in tasks} == {400}
     assert min(r["approx_count_distinct(task)"] for r in tasks) >= 4
+
+
+def test_counts_work_on_runs_of_equal_weeks(spark):
+    # Made-up patients with birthdays, reviews and episodes around the end of February.
+    day = dt.date
+    born = [day(y, 2, 26) + dt.timedelta(i % 5) for i, y in enumerate([1955, 1956, 2003, 2004, 2015, 2016, 2019, 2020] * 5)]
+    people = spark.createDataFrame(
+        [(f"P{i % 2}", i, b, "MF"[i % 2], max(b, day(2018, 1, 1)), None if i % 3 else day(2021, 3, 1 + i % 28), i == 7)
+         for i, b in enumerate(born)],
+        "practice_id string, patient_id long, birth_date date, sex string, start_date date, end_date date, opted_out boolean")
+    episodes = spark.createDataFrame(
+        [(f"P{i % 2}", i, "Asthma", day(2019, 1, 1) + dt.timedelta(37 * i), day(2020, 1, 1) + dt.timedelta(31 * i))
+         for i in range(40)], "practice_id string, patient_id long, risk_group string, start_date date, end_date date")
+    found = spark.createDataFrame(
+        [(f"P{i % 2}", i, day(2019, 2, 26) + dt.timedelta(i % 5 + 366 * k), c)
+         for i in range(40) for k, c in enumerate([REVIEW, PREDNISOLONE, PLAN])]
+        + [(f"P{i % 2}", i, day(2019, 3, 15) + dt.timedelta(37 * i), c) for i in range(40) for c in (PREVENTER, RELIEVERS[0])],
+        "practice_id string, patient_id long, indicator_date date, category string")
+    every = WeekSet.between(201901, 202252)
+    for weeks in (every, every.subset([8, 9, 40, 60, 61, 112, 113, 114])):
+        spans = [cohort.registration_spans(people, weeks), cohort.episode_spans(episodes, weeks),
+                 features.anchor_spans(found, weeks), features.inhaler_spans(found, weeks),
+                 features.plan_spans(found, weeks), features.review_spans(found, weeks)]
+        runs = patient_weeks.patient_runs(spans, weeks).localCheckpoint()
+        single = patient_weeks.patient_weeks(spans, weeks).localCheckpoint()
+        by_run = aggregate.practice_week_counts(runs, weeks).orderBy("practice_id", "week_idx").collect()
+        assert by_run == aggregate.practice_week_counts(single, weeks).orderBy("practice_id", "week_idx").collect()
+        assert len(by_run) == 2 * len(weeks.indices)
+        if weeks is every:
+            assert sum(r.Preventers for r in by_run) > 0 and runs.count() * 5 < single.count()
+
+
+def test_practice_weeks_are_counted_from_runs(spark, tiny):
+    study = Study(spark, tiny)
+    seen = []
+    count = aggregate.practice_week_counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(aggregate, "practice_week_counts", lambda rows, weeks: seen.append(rows) or count(rows, weeks))
+        assert study.practice_week.count() > 0
+    # Most weeks of a patient repeat the week before, so counting must not see each of them.
+    assert seen[0].count() * 3 < study.patient_week.count()
