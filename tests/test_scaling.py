@@ -28,6 +28,23 @@ def test_more_patient_weeks_get_more_tasks(spark, monkeypatch):
     assert max(r["approx_count_distinct(practice_id)"] for r in rows) <= 5
 
 
+def test_more_dated_records_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patient_weeks, "RECORDS_PER_PARTITION", 100)
+    # 1,000 patients with a record every fourteen days, four each.
+    days = spark.range(4000).selectExpr("concat('P', id div 1000) practice_id", "id div 4 patient_id", "int(id % 4) * 14 day")
+    smoking = days.selectExpr("practice_id", "patient_id", "date_add(date'2019-08-01', day) status_date", "'activesmoker' status")
+
+    def found(category):
+        return days.selectExpr("practice_id", "patient_id", "date_add(date'2020-01-01', day) indicator_date",
+                               f"'{category}' category")
+
+    for spans in (cohort.smoking_spans(smoking, WEEKS), features.plan_spans(found(PLAN), WEEKS),
+                  features.review_spans(found(REVIEW), WEEKS), features.anchor_spans(found(PREDNISOLONE), WEEKS)):
+        tasks = spans.selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+        # 4,000 records make 40 tasks.
+        assert len(tasks) >= 35 and max(r["count"] for r in tasks) <= 300
+
+
 def test_rates_are_worked_out_by_many_tasks(spark):
     usage = spark.range(400).selectExpr("concat('P', id) practice_id", "2020 iso_year", "1 iso_week", "false is_part_week")
     counts = usage.selectExpr("practice_id", "iso_year", "iso_week", *[f"1L {c}" for c in COUNT_COLUMNS])
