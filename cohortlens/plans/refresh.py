@@ -117,12 +117,13 @@ def resume_indicator_load(spark: SparkSession, folder: str, root: str,
         pairs = [(r["source"], r["feed"]) for r in todo]
         event_sources = sorted({src for src, feed in pairs if feed == "event_indicators"})
         drug_sources = sorted({src for src, feed in pairs if feed != "event_indicators"})
+        events = s.t.clinical_events.where(F.col("source").isin(event_sources))
+        issues = s.t.prescriptions.where(F.col("source").isin(drug_sources))
         matches = indicators.all_matches(
-            s.t.clinical_events.where(F.col("source").isin(event_sources)),
-            s.t.prescriptions.where(F.col("source").isin(drug_sources)),
-            s.t.practice_usage, s.clinical_codes, s.drug_codes, params,
+            events, issues, s.t.practice_usage, s.clinical_codes, s.drug_codes, params,
         ).where(_pending_feed_filter(pairs))
-        merged = cut_lineage(indicators.merge_indicators(matches, s.catalog, len(ranks)).withColumn(
+        records = events.count() + issues.count()
+        merged = cut_lineage(indicators.merge_indicators(matches, s.catalog, len(ranks), records).withColumn(
             "indicator_month", (F.year("indicator_date") * 100 + F.month("indicator_date")).cast("int")), "load")
         store.append_new_rows(
             _path(root, "indicators"), merged.drop("offers").withColumn("run", F.lit(run)),

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.temporal import WeekSet
-from cohortlens.plans import aggregate, cohort, features, patient_weeks, rates
+from cohortlens.plans import aggregate, cohort, features, indicators, patient_weeks, rates, refresh
 from cohortlens.plans.study import Study
 from cohortlens.spec import COUNT_COLUMNS, PLAN, PREDNISOLONE, PREVENTER, RELIEVERS, REVIEW
 
@@ -45,6 +46,21 @@ def test_more_dated_records_get_more_tasks(spark, monkeypatch):
         assert len(tasks) >= 35 and max(r["count"] for r in tasks) <= 300
 
 
+def test_more_coded_records_get_more_merging_tasks(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(indicators, "RECORDS_PER_MERGE", 300)
+    merge, merged = indicators.merge_indicators, []
+    monkeypatch.setattr(indicators, "merge_indicators", lambda *a, **k: merged.append(merge(*a, **k)) or merged[-1])
+    study = Study(spark, tiny)
+    assert study.indicators.count() > 0
+    refresh.resume_indicator_load(spark, tiny, str(tmp_path / "store"), study=study)
+    records = study.t.clinical_events.count() + study.t.prescriptions.count()
+    assert len(merged) == 2 and records > 9_000
+    for rows in merged:
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        # One task for each 300 records read, of which some are indicators; the load leaves out no source.
+        assert len(tasks) >= 0.9 * records / 300 and max(r["count"] for r in tasks) <= 300
+
+
 def test_rates_are_worked_out_by_many_tasks(spark):
     usage = spark.range(400).selectExpr("concat('P', id) practice_id", "2020 iso_year", "1 iso_week", "false is_part_week")
     counts = usage.selectExpr("practice_id", "iso_year", "iso_week", *[f"1L {c}" for c in COUNT_COLUMNS])
